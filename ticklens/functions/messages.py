@@ -56,59 +56,66 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 MAX_MAGNITUDE = 1e20
 
 
-def _present(v: Column) -> Column:
-    """A variant value that exists and is not JSON null."""
-    return v.isNotNull() & ~F.is_variant_null(v)
+# The message fields as text: numbers, booleans and nested values are rendered
+# as JSON text, JSON null and absent keys both become SQL null.
+RECORD_TYPE = (
+    "struct<symbol:string,timestamp:string,"
+    "priceData:struct<" + ",".join(f"{f}:string" for f in PRICE_FIELDS) + ">>"
+)
 
 
-def parse_object(message: Column) -> Column:
-    """The message as ``map<string, variant>``; null unless it is exactly one JSON object."""
+def parse_message(message: Column) -> Column:
+    """The message as a variant; null unless the text is exactly one JSON value."""
     wrapped = F.try_parse_json(F.concat(F.lit("["), message, F.lit("]")))
     items = F.try_variant_get(wrapped, "$", "array<variant>")
-    first = F.when(F.size(items) == 1, F.element_at(items, 1))
-    return F.try_variant_get(first, "$", "map<string,variant>")
+    return F.when(F.size(items) == 1, F.element_at(items, 1))
+
+
+def _materialize(df: DataFrame, keep: list[Column], value: Column) -> DataFrame:
+    """Attach the fields of struct ``value`` behind a one-row ``inline``.
+
+    The generator is a plan boundary: filters on the attached columns are not
+    pushed below it, so the expensive expression is evaluated once per row and
+    never copied into pushed-down predicates.
+    """
+    return df.select(*keep, F.inline(F.array(value)))
 
 
 def _classify(df: DataFrame, message: str, required: tuple[str, ...], check_timestamp: bool) -> DataFrame:
-    obj = F.col("_obj")
-    df = df.withColumn("_obj", parse_object(F.col(message)))
-    df = df.withColumn(
-        "_prices",
-        F.try_variant_get(F.try_element_at(obj, F.lit("priceData")), "$", "map<string,variant>"),
-    )
-    prices = F.col("_prices")
-    sel = {}
-    for f in PRICE_FIELDS:
-        v = F.try_element_at(prices, F.lit(f))
-        txt = F.try_variant_get(v, "$", "string")
-        number_ok = txt.rlike(NUMBER_TEXT) & (F.abs(txt.try_cast("double")) < F.lit(MAX_MAGNITUDE))
-        sel[f"_present_{f}"] = _present(v)
-        sel[f"_ok_{f}"] = F.coalesce(number_ok, F.lit(False))
-        sel[f"_num_{f}"] = F.when(number_ok, txt.try_cast("double"))
-    sym_v = F.try_element_at(obj, F.lit("symbol"))
-    ts_txt = F.try_variant_get(F.try_element_at(obj, F.lit("timestamp")), "$", "string")
-    event_time = F.when(
-        ts_txt.rlike(TIMESTAMP_TEXT),
-        F.try_to_timestamp(F.concat(ts_txt, F.lit("Z")), F.lit(TIMESTAMP_FORMAT + "X")),
-    )
-    df = df.select(
-        "*",
-        *[c.alias(k) for k, c in sel.items()],
-        F.when(_present(sym_v), F.try_variant_get(sym_v, "$", "string")).alias("_symbol"),
-        _present(F.try_element_at(obj, F.lit("priceData"))).alias("_has_prices"),
-        event_time.alias("_event_time"),
+    base = [F.col(c) for c in df.columns]
+    fields = PRICE_FIELDS
+    s1 = _materialize(df, base, F.struct(parse_message(F.col(message)).alias("_json")))
+    js = F.col("_json")
+    s2 = _materialize(s1, base, F.struct(
+        F.try_variant_get(js, "$", RECORD_TYPE).alias("_rec"),
+        F.map_keys(F.try_variant_get(js, "$", "map<string,variant>")).alias("_top"),
+        F.map_keys(F.try_variant_get(js, "$.priceData", "map<string,variant>")).alias("_pdk"),
+    ))
+    rec = F.col("_rec")
+    text = {f: rec["priceData"][f] for f in fields}
+    s3 = s2.select(
+        *base, "_top", "_pdk",
+        rec["symbol"].alias("_symbol"),
+        rec["priceData"].isNotNull().alias("_has_prices"),
+        *[text[f].alias(f"_t_{f}") for f in fields],
+        *[text[f].try_cast("double").alias(f"_d_{f}") for f in fields],
+        F.when(rec["timestamp"].rlike(TIMESTAMP_TEXT),
+               F.try_to_timestamp(F.concat(rec["timestamp"], F.lit("Z")), F.lit(TIMESTAMP_FORMAT + "X"))
+               ).alias("_event_time"),
     )
+    ok = {f: F.col(f"_t_{f}").rlike(NUMBER_TEXT) & (F.abs(F.col(f"_d_{f}")) < F.lit(MAX_MAGNITUDE)) for f in fields}
     msg = F.col(message)
-    malformed = msg.isNull() | msg.rlike(r"^\s*$") | obj.isNull()
-    unknown = F.exists(F.map_keys(obj), lambda k: ~k.isin(*TOP_LEVEL_KEYS)) | F.coalesce(
-        F.exists(F.map_keys(prices), lambda k: ~k.isin(*PRICE_FIELDS)), F.lit(False)
+    top = F.col("_top")
+    malformed = msg.isNull() | msg.rlike(r"^\s*$") | top.isNull()
+    unknown = F.exists(top, lambda k: ~k.isin(*TOP_LEVEL_KEYS)) | F.coalesce(
+        F.exists(F.col("_pdk"), lambda k: ~k.isin(*PRICE_FIELDS)), F.lit(False)
     )
     bad_number = F.lit(False)
-    for f in PRICE_FIELDS:
-        bad_number = bad_number | (F.col(f"_present_{f}") & ~F.col(f"_ok_{f}"))
+    for f in fields:
+        bad_number = bad_number | (F.col(f"_t_{f}").isNotNull() & ~F.coalesce(ok[f], F.lit(False)))
     missing = F.col("_symbol").isNull() | ~F.col("_has_prices")
     for f in required:
-        missing = missing | ~F.col(f"_present_{f}")
+        missing = missing | F.col(f"_t_{f}").isNull()
     reason = (
         F.when(malformed, F.lit(MALFORMED))
         .when(unknown, F.lit(UNKNOWN_FIELD))
@@ -117,7 +124,10 @@ def _classify(df: DataFrame, message: str, required: tuple[str, ...], check_time
     )
     if check_timestamp:
         reason = reason.when(F.col("_event_time").isNull(), F.lit(BAD_TIMESTAMP))
-    return df.withColumn("reason", reason)
+    return s3.select(
+        *base, reason.alias("reason"), "_symbol", "_event_time",
+        *[F.when(ok[f], F.col(f"_d_{f}")).alias(f"_num_{f}") for f in fields],
+    )
 
 
 def classify(

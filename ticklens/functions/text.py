@@ -48,16 +48,33 @@ def java_double(x: Column) -> Column:
     return F.when(x.isNull(), F.lit(None)).when(scientific, shortest).otherwise(text)
 
 
-def canonical_symbol_text(symbol: str | None) -> str | None:
+def canonical_symbol_text(symbol: str | None, zero_width: str = ZERO_WIDTH) -> str | None:
     """Compatibility-normalised (NFKC), zero-width-free, trimmed, upper-cased symbol."""
     if symbol is None:
         return None
     s = unicodedata.normalize("NFKC", symbol)
-    s = s.translate({ord(c): None for c in ZERO_WIDTH})
+    s = s.translate({ord(c): None for c in zero_width})
     return s.strip().upper()
 
 
-@F.pandas_udf(StringType())
-def canonical_symbol(symbols: pd.Series) -> pd.Series:
-    """Vectorised :func:`canonical_symbol_text`; applied to distinct spellings only."""
-    return symbols.map(canonical_symbol_text)
+def _canonical_udf():
+    # Built in a closure so that the function is shipped to Python workers by
+    # value and workers need no access to this package.
+    zero_width = ZERO_WIDTH
+
+    def canonical(symbols: pd.Series) -> pd.Series:
+        import unicodedata as ud
+
+        def one(s):
+            if s is None:
+                return None
+            s = ud.normalize("NFKC", s).translate({ord(c): None for c in zero_width})
+            return s.strip().upper()
+
+        return symbols.map(one)
+
+    return F.pandas_udf(canonical, StringType())
+
+
+canonical_symbol = _canonical_udf()
+canonical_symbol.__doc__ = "Vectorised :func:`canonical_symbol_text`; applied to distinct spellings only."

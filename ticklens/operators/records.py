@@ -35,8 +35,14 @@ def message_records(records: DataFrame) -> DataFrame:
 
 
 def unique_records(df: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset); copies of a record are identical."""
-    return df.dropDuplicates(RECORD_KEY)
+    """One row per (topic, partition, offset).
+
+    Copies of a record are identical in every column, and every column here is
+    a deterministic function of the record, so a ``distinct`` over all columns
+    removes them.  It plans as a hash aggregate with map-side partial
+    aggregation (``dropDuplicates`` on string payloads falls back to a sort).
+    """
+    return df.distinct()
 
 
 def classified(records: DataFrame, required: Iterable[str] = M.DEFAULT_REQUIRED, check_timestamp: bool = True,
