@@ -198,3 +198,24 @@ def history_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     cols = ["symbol", "event_time", "open", "high", "low", "close", "volume"]
     counts = price_ticks(spark, folder).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
     return counts.where(F.col("copies") > 1)
+
+
+def report_moving_avg(spark: SparkSession, folder: str, length_min: int = L, slide_min: int = S) -> DataFrame:
+    """Q1 report lines: window_end, position, line."""
+    from ticklens.operators.reports import moving_avg_lines
+
+    return moving_avg_lines(moving_avg_close(spark, folder, length_min, slide_min))
+
+
+def report_top_profit(spark: SparkSession, folder: str, length_min: int = L, slide_min: int = S) -> DataFrame:
+    """Q2 report block per window: window_end, report."""
+    from ticklens.operators.reports import top_profit_report
+
+    return top_profit_report(top_profit(spark, folder, length_min, slide_min))
+
+
+def report_top_volume(spark: SparkSession, folder: str, length_min: int = L, k: int = TOP_K) -> DataFrame:
+    """Q3 report lines: window_end, rank, line."""
+    from ticklens.operators.reports import top_volume_lines
+
+    return top_volume_lines(top_volume(spark, folder, length_min, k))
