@@ -46,24 +46,26 @@ def unique_records(df: DataFrame) -> DataFrame:
 
 
 def classified(records: DataFrame, required: Iterable[str] = M.DEFAULT_REQUIRED, check_timestamp: bool = True,
-               keep: Iterable[Column] = ()) -> DataFrame:
+               keep: Iterable[Column] = (), unique: bool = True) -> DataFrame:
     """Every unique record with ``reason`` and the decoded tick columns (null when rejected).
 
     ``keep`` adds further columns computed from the raw record (for example a
-    hash of the value bytes).
+    hash of the value bytes).  Streams pass ``unique=False``: a Kafka source
+    delivers each offset once, and a distinct over a stream would keep
+    unbounded state.
     """
     rows = records.select(
         "topic", "partition", "offset", F.col("timestamp").alias("arrival_time"),
         M.message_text(F.col("value")).alias("message"), *keep,
     )
     out = M.classify(rows, "message", required, check_timestamp).drop("message")
-    return unique_records(out)
+    return unique_records(out) if unique else out
 
 
 def decoded(records: DataFrame, required: Iterable[str] = M.DEFAULT_REQUIRED, check_timestamp: bool = True,
-            keep: Iterable[Column] = ()) -> DataFrame:
+            keep: Iterable[Column] = (), unique: bool = True) -> DataFrame:
     """Accepted unique records as flat ticks: ``DECODED_COLUMNS`` plus the ``keep`` columns."""
-    out = classified(records, required, check_timestamp, keep).where(F.col("reason").isNull())
+    out = classified(records, required, check_timestamp, keep, unique).where(F.col("reason").isNull())
     return out.drop("reason")
 
 
