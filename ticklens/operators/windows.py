@@ -16,10 +16,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from ticklens.functions.exact import exact, is_finite, mean_double, to_double
 from ticklens.functions.timeutil import MICROS_PER_MINUTE, bucket_end, minutes
 
+RUNNING_DECIMAL = DecimalType(36, 8)
 DEFAULT_LENGTH_MIN = 10
 DEFAULT_SLIDE_MIN = 5
 
@@ -170,9 +172,19 @@ def rollup_panes(panes: DataFrame, length_min: int, slide_min: int,
         "symbol", "_island", "_end",
         *[F.when(own, F.col(m)).otherwise(zero[m]).alias(m) for m in measures],
     )
+    # Running sums are narrowed to decimal(36,8) so that subtracting two of them
+    # stays at scale 8 (Spark drops scale when a difference exceeds 38 digits).
+    kinds = dict(grid.dtypes)
+
+    def narrow(c: Column, m: str) -> Column:
+        return c.cast(RUNNING_DECIMAL) if kinds[m].startswith("decimal") else c
+
     running = Window.partitionBy("symbol").orderBy("_end").rowsBetween(Window.unboundedPreceding, 0)
-    grid = grid.select("symbol", "_island", "_end", *measures,
-                       *[F.sum(m).over(running).alias(f"_cum_{m}") for m in measures])
+    grid = grid.select(
+        "symbol", "_island", "_end",
+        *[narrow(F.col(m), m).alias(m) for m in measures],
+        *[narrow(F.sum(m).over(running), m).alias(f"_cum_{m}") for m in measures],
+    )
     in_island = Window.partitionBy("symbol", "_island").orderBy("_end")
     out = []
     for m in measures:
