@@ -28,17 +28,22 @@ from ticklens.functions import messages as M
 from ticklens.functions.exact import exact, to_double
 from ticklens.functions.timeutil import MICROS_PER_MINUTE, minutes
 from ticklens.operators import rankings, records as R
-from ticklens.sources.tables import tick_messages
+from ticklens.sources.tables import read_table, tick_messages
 
 ANALYSES = ("moving_avg_close", "top_profit", "top_volume")
 OUTPUT = ["analysis", "window_end", "rank", "symbol", "value", "n"]
 NAN = float("nan")
 
 
-def _job_clock(ticks: DataFrame) -> DataFrame:
-    """Attach ``_start``: the job start (first arrival minute), as epoch micros."""
-    start = ticks.agg(F.min(F.unix_micros("arrival_time")).alias("_t")).select(
+def _job_clock(spark: SparkSession, folder: str, required) -> DataFrame:
+    """Accepted ticks with ``_start``: the job start (first arrival minute), as epoch micros.
+
+    The start is read from the arrival column alone, a narrow scan.
+    """
+    raw = read_table(spark, folder, "tick_messages")
+    start = raw.agg(F.min(F.unix_micros("timestamp")).alias("_t")).select(
         (F.col("_t") - F.pmod(F.col("_t"), F.lit(MICROS_PER_MINUTE))).alias("_start"))
+    ticks = R.decoded(tick_messages(spark, folder), required, check_timestamp=False)
     # One row: a proven-size broadcast.
     return ticks.crossJoin(F.broadcast(start))
 
@@ -63,7 +68,7 @@ def _carry_idle(per_window: DataFrame, step_us: int, measures: list[str]) -> Dat
 
 
 def _price_windows(spark: SparkSession, folder: str, length_min: int, slide_min: int) -> DataFrame:
-    ticks = _job_clock(R.decoded(tick_messages(spark, folder), M.PRICE_REQUIRED, check_timestamp=False))
+    ticks = _job_clock(spark, folder, M.PRICE_REQUIRED)
     slide_us, ratio = minutes(slide_min), length_min // slide_min
     ends = F.explode(F.array(*[_slot_end(slide_us, k) for k in range(ratio)]))
     rows = ticks.select("symbol", ends.alias("_end"), exact(F.col("open")).alias("_o"), exact(F.col("close")).alias("_c"))
@@ -95,7 +100,7 @@ def parity_top_profit(spark: SparkSession, folder: str, length_min: int = 10, sl
 
 
 def parity_top_volume(spark: SparkSession, folder: str, length_min: int = 10, k: int = 4) -> DataFrame:
-    ticks = _job_clock(R.decoded(tick_messages(spark, folder), M.VOLUME_REQUIRED, check_timestamp=False))
+    ticks = _job_clock(spark, folder, M.VOLUME_REQUIRED)
     step = minutes(length_min)
     per = ticks.groupBy(_slot_end(step).alias("_end"), "symbol").agg(
         F.sum(F.abs(exact(F.col("volume")))).alias("x_volume"))

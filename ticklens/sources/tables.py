@@ -33,9 +33,23 @@ def price_ticks(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "price_ticks")
 
 
+def spread_small_scan(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than the cluster has cores.
+
+    Message parsing is CPU-heavy per row.  A large table has far more splits
+    than cores and is left alone; a small one (a few Parquet row groups) would
+    otherwise parse on a few cores only, so it is redistributed round-robin,
+    a cheap shuffle at that size.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def tick_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "tick_messages")
+    return spread_small_scan(spark, read_table(spark, folder, "tick_messages"))
 
 
 def replay_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "replay_lines")
+    return spread_small_scan(spark, read_table(spark, folder, "replay_lines"))
