@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticklens.session import materialize
+
 
 def rank_within(df: DataFrame, group: str, key: str, k: int | None = None, tie: str = "symbol") -> DataFrame:
     """Add ``rank`` (1, 2, ... without gaps) within ``group`` by ``key`` descending.
@@ -56,6 +58,8 @@ def running_totals(
     symbol's next observed window; no join is needed to fill the gaps.
     """
     by_symbol = Window.partitionBy("symbol").orderBy("window_end")
+    # Aggregated rows (symbols x intervals) feed two branches; write them once.
+    per_window = materialize(per_window)
     if until is None:
         last = per_window.agg(F.max(F.unix_micros("window_end")).alias("_last"))
     else:

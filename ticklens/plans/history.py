@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ticklens.functions.exact import exact_mean_key, is_finite, mean_double, to_double
 from ticklens.functions.timeutil import minutes
 from ticklens.operators import rankings, windows
+from ticklens.session import materialize
 from ticklens.sources.tables import price_ticks
 
 L, S = windows.DEFAULT_LENGTH_MIN, windows.DEFAULT_SLIDE_MIN
@@ -149,7 +150,7 @@ def volume_leader_changes(spark: SparkSession, folder: str, length_min: int = L)
     leader is found by an equi-join on ``window_end - length``; no global
     ordering of the series is needed.
     """
-    leaders = volume_pick(spark, folder, length_min)
+    leaders = materialize(volume_pick(spark, folder, length_min))
     step = minutes(length_min)
     previous = leaders.select(
         F.timestamp_micros(F.unix_micros("window_end") + F.lit(step)).alias("window_end"),
@@ -168,8 +169,9 @@ def quiet_symbols(spark: SparkSession, folder: str, length_min: int = L, slide_m
     that window's maximum event_time.
     """
     counted = price_ticks(spark, folder).where(F.col("symbol").isNotNull() & is_finite(F.col("close")))
-    per_window = counted.groupBy(windows.window_end("event_time", length_min, slide_min).alias("window_end"),
-                                 "symbol").agg(F.max("event_time").alias("last_seen"))
+    per_window = materialize(counted.groupBy(
+        windows.window_end("event_time", length_min, slide_min).alias("window_end"), "symbol").agg(
+        F.max("event_time").alias("last_seen")))
     last = per_window.agg(F.max("window_end").alias("_last"))
     shifted = per_window.select(
         F.timestamp_micros(F.unix_micros("window_end") + F.lit(minutes(slide_min))).alias("window_end"),

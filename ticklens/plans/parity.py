@@ -28,6 +28,7 @@ from ticklens.functions import messages as M
 from ticklens.functions.exact import exact, to_double
 from ticklens.functions.timeutil import MICROS_PER_MINUTE, minutes
 from ticklens.operators import rankings, records as R
+from ticklens.session import materialize
 from ticklens.sources.tables import read_table, tick_messages
 
 ANALYSES = ("moving_avg_close", "top_profit", "top_volume")
@@ -56,6 +57,7 @@ def _slot_end(step_us: int, extra_steps: int = 0):
 def _carry_idle(per_window: DataFrame, step_us: int, measures: list[str]) -> DataFrame:
     """Rows for every symbol at every window end from its first one to the last; idle ones get 0."""
     by_symbol = Window.partitionBy("symbol").orderBy("_end")
+    per_window = materialize(per_window)
     last = per_window.agg(F.max("_end").alias("_last"))
     df = per_window.select("symbol", "_end", *measures, F.lead("_end").over(by_symbol).alias("_next"))
     df = df.crossJoin(F.broadcast(last))

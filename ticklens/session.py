@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
@@ -29,3 +29,15 @@ def work_root(spark: SparkSession) -> str:
 def new_work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unused folder path under :func:`work_root` for one run of a job."""
     return f"{work_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder now and continue from the written copy.
+
+    Used for small aggregated intermediates that feed several branches of a
+    plan: without it, each branch would rescan and re-decode the input, since
+    column pruning makes the branches differ and Spark cannot share them.  The
+    checkpoint is reliable storage, so a lost executor does not lose it.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)

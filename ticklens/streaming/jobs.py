@@ -37,17 +37,41 @@ def _interval(mins: int) -> str:
     return f"{mins} minutes"
 
 
+# Spark 3.4+ lets several stateful operators run in one query; a window
+# aggregation then drops late rows by the previous batch's watermark and
+# evicts by the current one.  Jobs with one stateful operator are started
+# with the earlier rule, where one watermark per batch does both: a tick counts
+# in a window only if the window ends after the watermark of its own batch.
+SINGLE_OPERATOR_CONF = "spark.sql.streaming.statefulOperator.allowMultiple"
+
+
 def _start(df: DataFrame, name: str, checkpoint: str, trigger: dict | None, mode: str = "append",
-           path: str | None = None, partition_by: Iterable[str] = (), batch_writer=None) -> StreamingQuery:
+           path: str | None = None, partition_by: Iterable[str] = (), batch_writer=None,
+           batch_watermark: bool = False) -> StreamingQuery:
     # ``name`` documents the sink; query names must be unique per session, so
     # none is set and several jobs can run side by side.
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or MINUTE_TRIGGER))
     if batch_writer is not None:
-        return writer.foreachBatch(batch_writer).start()
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    return writer.format("parquet").start(path)
+        writer = writer.foreachBatch(batch_writer)
+    else:
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer = writer.format("parquet").option("path", path)
+    if not batch_watermark:
+        return writer.start()
+    # A query copies the session configuration when it starts; the setting is
+    # restored right after, so it applies to this query only.
+    conf = df.sparkSession.conf
+    previous = conf.get(SINGLE_OPERATOR_CONF, None)
+    conf.set(SINGLE_OPERATOR_CONF, "false")
+    try:
+        return writer.start()
+    finally:
+        if previous is None:
+            conf.unset(SINGLE_OPERATOR_CONF)
+        else:
+            conf.set(SINGLE_OPERATOR_CONF, previous)
 
 
 def classified_stream(records: DataFrame, required=M.DEFAULT_REQUIRED, check_timestamp: bool = True) -> DataFrame:
@@ -138,37 +162,44 @@ def start_moving_avg_close(records: DataFrame, path: str, quarantine_path: str,
     """Live Q1: append each closed window's mean close per symbol; quarantine rejects."""
     out = moving_avg_close_stream(records, length_min, slide_min, delay_min)
     return [
-        _start(out, "moving_avg_close", f"{checkpoint_root}/windows", trigger, path=path),
+        _start(out, "moving_avg_close", f"{checkpoint_root}/windows", trigger, path=path, batch_watermark=True),
         start_quarantine(records, quarantine_path, f"{checkpoint_root}/quarantine", M.PRICE_REQUIRED,
                          trigger=trigger),
     ]
 
 
-def top_profit_stream(records: DataFrame, length_min: int = 10, slide_min: int = 5, delay_min: int = 1) -> DataFrame:
-    """Q2 as a streaming DataFrame: per closed window, the most profitable symbol.
-
-    Two chained stateful aggregations in append mode: totals per (window,
-    symbol), then the best per window as ``min(struct(-profit, symbol))``.
-    """
+def window_profit_stream(records: DataFrame, length_min: int = 10, slide_min: int = 5,
+                         delay_min: int = 1) -> DataFrame:
+    """Profit per closed window and symbol: window_end, symbol, profit and the exact ``_key``."""
     acc = _watermarked(records, M.PRICE_REQUIRED, delay_min)
     totals = acc.groupBy(F.window("event_time", _interval(length_min), _interval(slide_min)), "symbol").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(exact(F.col("close")) - exact(F.col("open"))).alias("x_diff"))
-    profits = totals.select("window", "symbol", mean_double(F.col("x_diff"), F.col("n")).alias("profit"),
-                            exact_mean_key(F.col("x_diff"), F.col("n")).alias("_key"))
-    best = profits.groupBy("window").agg(
-        F.min(F.struct((-F.col("_key")).alias("k"), F.col("symbol"), F.col("profit"))).alias("_best"))
-    return best.select(F.col("window.end").alias("window_end"), F.col("_best.symbol").alias("symbol"),
-                       F.col("_best.profit").alias("profit"))
+    return totals.select(F.col("window.end").alias("window_end"), "symbol",
+                         mean_double(F.col("x_diff"), F.col("n")).alias("profit"),
+                         exact_mean_key(F.col("x_diff"), F.col("n")).alias("_key"))
+
+
+def best_profits(closed: DataFrame) -> DataFrame:
+    """The most profitable symbol of each window in a batch of closed windows."""
+    return rankings.best_per_group(closed, "window_end", "_key", ["profit"]).select("window_end", "symbol", "profit")
 
 
 def start_top_profit(records: DataFrame, path: str, quarantine_path: str, checkpoint_root: str,
                      length_min: int = 10, slide_min: int = 5, delay_min: int = 1,
                      trigger: dict | None = None) -> list[StreamingQuery]:
-    """Live Q2: append one row per closed window; quarantine rejects."""
-    out = top_profit_stream(records, length_min, slide_min, delay_min)
+    """Live Q2: append one row per closed window; quarantine rejects.
+
+    The window aggregation emits each window once, complete, when it closes;
+    each micro-batch then picks its windows' winners and overwrites the folder
+    named after its batch id.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        best_profits(batch).write.mode("overwrite").parquet(_batch_folder(path, batch_id))
+
     return [
-        _start(out, "top_profit", f"{checkpoint_root}/windows", trigger, path=path),
+        _start(window_profit_stream(records, length_min, slide_min, delay_min), "top_profit",
+               f"{checkpoint_root}/windows", trigger, batch_writer=write, batch_watermark=True),
         start_quarantine(records, quarantine_path, f"{checkpoint_root}/quarantine", M.PRICE_REQUIRED,
                          trigger=trigger),
     ]
@@ -189,7 +220,8 @@ def start_window_volume_history(records: DataFrame, path: str, quarantine_path:
     """Append each closed window's absolute volume per symbol to a Parquet history."""
     out = window_volume_stream(records, length_min, delay_min).drop("x_volume")
     return [
-        _start(out, "window_volume_history", f"{checkpoint_root}/windows", trigger, path=path),
+        _start(out, "window_volume_history", f"{checkpoint_root}/windows", trigger, path=path,
+               batch_watermark=True),
         start_quarantine(records, quarantine_path, f"{checkpoint_root}/quarantine", M.VOLUME_REQUIRED,
                          trigger=trigger),
     ]
@@ -213,11 +245,17 @@ def start_window_top_volume(records: DataFrame, path: str, checkpoint: str, k: i
             _batch_folder(path, batch_id))
 
     return _start(window_volume_stream(records, length_min, delay_min), "window_top_volume", checkpoint,
-                  trigger, batch_writer=write)
+                  trigger, batch_writer=write, batch_watermark=True)
 
 
 def pane_rollup_stream(records: DataFrame, length_min: int = 10, slide_min: int = 5, delay_min: int = 1) -> DataFrame:
-    """Sliding-window price totals built from closed one-minute panes (two chained aggregations)."""
+    """Sliding-window price totals built from closed one-minute panes (two chained aggregations).
+
+    With two stateful operators Spark drops late ticks by the previous batch's
+    watermark, so a tick whose pane closes in the very batch it arrives in
+    still counts; :func:`ticklens.plans.live.stream_pane_rollup` states the
+    rule with the batch's own watermark.
+    """
     acc = _watermarked(records, M.PRICE_REQUIRED, delay_min)
     panes = acc.groupBy(F.window("event_time", "1 minute").alias("pane"), "symbol").agg(
         F.count(F.lit(1)).alias("n"), F.sum(exact(F.col("open"))).alias("x_open"),
@@ -362,7 +400,8 @@ def start_replay_moving_avg_close(lines: DataFrame, path: str, quarantine_path:
                      mean_double(F.col("x_close"), F.col("n")).alias("avg_close"), "n")
     rejected = classified.where(F.col("reason").isNotNull()).select("file_name", "landed_at", "reason", "message")
     return [
-        _start(out, "replay_moving_avg_close", f"{checkpoint_root}/windows", trigger, path=path),
+        _start(out, "replay_moving_avg_close", f"{checkpoint_root}/windows", trigger, path=path,
+               batch_watermark=True),
         _start(rejected, "replay_quarantine", f"{checkpoint_root}/quarantine", trigger, path=quarantine_path),
     ]
 
@@ -370,3 +409,48 @@ def start_replay_moving_avg_close(lines: DataFrame, path: str, quarantine_path:
 def arrival_minute(col: str = "arrival_time"):
     """Epoch microseconds of the arrival minute: the micro-batch a record belongs to."""
     return floor_micros(F.col(col), MICROS_PER_MINUTE)
+
+
+# ------------------------------------------------------------------ console reports
+
+def start_moving_avg_report(records: DataFrame, checkpoint: str, length_min: int = 10, slide_min: int = 5,
+                            delay_min: int = 1, trigger: dict | None = None, out=print) -> StreamingQuery:
+    """Print each closed window's ``(symbol,mean)`` lines under a time header, as they close."""
+    from ticklens.operators.reports import moving_avg_blocks, moving_avg_lines
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        blocks = moving_avg_blocks(moving_avg_lines(batch)).orderBy("window_end")
+        for row in blocks.toLocalIterator():
+            out(row.block)
+
+    return _start(moving_avg_close_stream(records, length_min, slide_min, delay_min), "moving_avg_report",
+                  checkpoint, trigger, batch_writer=write, batch_watermark=True)
+
+
+def start_top_profit_report(records: DataFrame, checkpoint: str, length_min: int = 10, slide_min: int = 5,
+                            delay_min: int = 1, trigger: dict | None = None, out=print) -> StreamingQuery:
+    """Print ``Top Cryptocurrency to buy:`` and the winner of each window as it closes."""
+    from ticklens.operators.reports import top_profit_report
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        for row in top_profit_report(best_profits(batch)).orderBy("window_end").toLocalIterator():
+            out(row.report)
+
+    return _start(window_profit_stream(records, length_min, slide_min, delay_min), "top_profit_report",
+                  checkpoint, trigger, batch_writer=write, batch_watermark=True)
+
+
+def start_top_volume_report(records: DataFrame, checkpoint: str, k: int = 4, trigger: dict | None = None,
+                            out=print) -> StreamingQuery:
+    """Print the ``symbol --> volume`` leaderboard between rules after every trigger."""
+    from ticklens.operators.reports import RULE, VOLUME_HEADING
+    from ticklens.functions.text import java_double
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        board = leaderboard(batch, k).select(
+            "rank", F.concat(F.col("symbol"), F.lit(" --> "), java_double(F.col("cum_volume"))).alias("line"))
+        lines = [r.line for r in board.orderBy("rank").toLocalIterator()]
+        out("\n".join([RULE, VOLUME_HEADING, *lines, RULE]))
+
+    return _start(top_volume_totals(records), "top_volume_report", checkpoint, trigger or TEN_MINUTE_TRIGGER,
+                  mode="complete", batch_writer=write)
