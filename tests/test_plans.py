@@ -9,8 +9,8 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", ["moving_avg_close", "top_profit", "top_volume", "window_volume",
-                                  "pane_rollup", "minute_panes"])
+@pytest.mark.parametrize("name", ["moving_avg_close", "moving_avg_open", "top_profit", "window_volume",
+                                  "window_top_volume", "pane_rollup", "minute_panes"])
 def test_history_plans_aggregate_map_side_and_prune_columns(spark, sf001, name):
     text = plan(getattr(history, name)(spark, sf001))
     assert "partial_" in text
@@ -34,3 +34,13 @@ def test_topic_plans_stay_in_the_jvm(spark, sf001, query):
 def test_top_k_is_limited_before_the_shuffle(spark, sf001):
     text = plan(history.window_top_volume(spark, sf001))
     assert "WindowGroupLimit" in text
+
+
+@pytest.mark.parametrize("query", [history.top_volume, history.quiet_symbols, history.volume_leader_changes,
+                                   live.stream_moving_avg_close, live.stream_pane_rollup, topic.out_of_order_ticks,
+                                   topic.symbol_variants])
+def test_input_is_scanned_once(spark, sf001, query):
+    # Intermediates feeding several branches are checkpointed, so the final
+    # plan reads the table at most once (the rest comes from the checkpoint).
+    text = plan(query(spark, sf001))
+    assert text.count("Scan parquet") <= 1

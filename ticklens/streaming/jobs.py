@@ -454,3 +454,86 @@ def start_top_volume_report(records: DataFrame, checkpoint: str, k: int = 4, tri
 
     return _start(top_volume_totals(records), "top_volume_report", checkpoint, trigger or TEN_MINUTE_TRIGGER,
                   mode="complete", batch_writer=write)
+
+
+# ------------------------------------------------------------------ arrival-clock leaderboard
+
+def _latest_before(spark, path: str, batch_id: int) -> DataFrame | None:
+    earlier = _folders_before(spark, path, batch_id)
+    if earlier is None:
+        return None
+    last = earlier.agg(F.max("batch_id").alias("_b"))
+    return earlier.join(F.broadcast(last), earlier["batch_id"] == last["_b"]).drop("_b", "batch_id")
+
+
+STATE_SCHEMA = "kind string, window_end timestamp, symbol string, x_volume decimal(38,8), seen bigint"
+
+
+def start_arrival_top_volume(records: DataFrame, path: str, checkpoint: str, k: int = 4, length_min: int = 10,
+                             trigger: dict | None = None) -> StreamingQuery:
+    """The original Q3 live: running absolute volume per symbol, top k at each passed arrival interval.
+
+    Records reach the job in arrival order.  Each micro-batch adds its ticks
+    to the pending per-interval sums; every interval whose end the arrival
+    clock has passed is then closed: running totals (which never expire) are
+    carried through it, idle symbols and empty intervals included, and its
+    top k are appended.  The state (totals, pending sums, clock) is a small
+    snapshot written per batch id next to the output, so a re-executed batch
+    rewrites the same folders and a restart resumes from the last snapshot.
+    """
+    step = length_min * MICROS_PER_MINUTE
+    board_path = f"{path.rstrip('/')}/board"
+    state_path = f"{path.rstrip('/')}/_state"
+    ticks = accepted_stream(records, M.VOLUME_REQUIRED, check_timestamp=False).select(
+        "symbol", "arrival_time", F.abs(exact(F.col("volume"))).alias("v"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        state = _latest_before(spark, state_path, batch_id)
+        if state is None:
+            state = spark.createDataFrame([], STATE_SCHEMA)
+        state = state.persist()
+        try:
+            t = F.unix_micros("arrival_time")
+            per = batch.groupBy(F.timestamp_micros(t - F.pmod(t, F.lit(step)) + F.lit(step)).alias("window_end"),
+                                "symbol").agg(F.sum("v").cast("decimal(38,8)").alias("x_volume"))
+            # The arrival clock: largest arrival seen, as a scalar (one row).
+            clock = batch.agg(F.max(t).alias("s")).union(
+                state.where("kind = 'clock'").select(F.col("seen").alias("s"))).agg(F.max("s").alias("s")).first().s
+            emitted = state.where("kind = 'clock'").select("window_end").first()
+            last_emitted = emitted.window_end if emitted else None
+            pending = per.unionByName(state.where("kind = 'pending'").select("window_end", "symbol", "x_volume"))
+            pending = pending.groupBy("window_end", "symbol").agg(F.sum("x_volume").alias("x_volume"))
+            if clock is None:
+                return
+            bound = clock - clock % step
+            closed = pending.where(F.unix_micros("window_end") <= F.lit(bound))
+            seeds = state.where("kind = 'total'").select("window_end", "symbol", "x_volume")
+            run = rankings.running_totals(closed.unionByName(seeds), "x_volume", step,
+                                          until=F.timestamp_micros(F.lit(bound)))
+            if last_emitted is not None:
+                run = run.where(F.col("window_end") > F.lit(last_emitted))
+            run = run.persist()
+            ranked = rankings.rank_within(run, "window_end", "cum_x_volume", k)
+            board = ranked.select("window_end", "rank", "symbol",
+                                  to_double(F.col("cum_x_volume")).alias("cum_volume"))
+            board.write.mode("overwrite").parquet(_batch_folder(board_path, batch_id))
+            at_bound = run.where(F.unix_micros("window_end") == F.lit(bound)).select("symbol", "cum_x_volume")
+            carried = seeds.join(at_bound.select("symbol"), "symbol", "left_anti").select(
+                "symbol", F.col("x_volume").alias("cum_x_volume"))
+            totals = at_bound.unionByName(carried).select(
+                F.lit("total").alias("kind"), F.timestamp_micros(F.lit(bound)).alias("window_end"), "symbol",
+                F.col("cum_x_volume").cast("decimal(38,8)").alias("x_volume"), F.lit(None).cast("bigint").alias("seen"))
+            still = pending.where(F.unix_micros("window_end") > F.lit(bound)).select(
+                F.lit("pending").alias("kind"), "window_end", "symbol", "x_volume", F.lit(None).cast("bigint").alias("seen"))
+            marker = spark.range(1).select(F.lit("clock").alias("kind"), F.timestamp_micros(F.lit(bound)).alias("window_end"),
+                                           F.lit(None).cast("string").alias("symbol"),
+                                           F.lit(None).cast("decimal(38,8)").alias("x_volume"),
+                                           F.lit(clock).cast("bigint").alias("seen"))
+            totals.unionByName(still).unionByName(marker).write.mode("overwrite").parquet(
+                _batch_folder(state_path, batch_id))
+            run.unpersist()
+        finally:
+            state.unpersist()
+
+    return _start(ticks, "arrival_top_volume", checkpoint, trigger or MINUTE_TRIGGER, batch_writer=write)
