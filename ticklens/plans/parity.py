@@ -36,17 +36,29 @@ OUTPUT = ["analysis", "window_end", "rank", "symbol", "value", "n"]
 NAN = float("nan")
 
 
-def _job_clock(spark: SparkSession, folder: str, required) -> DataFrame:
-    """Accepted ticks with ``_start``: the job start (first arrival minute), as epoch micros.
-
-    The start is read from the arrival column alone, a narrow scan.
+def _job_clock(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted ticks on the arrival clock with ``_start``, the job start (first arrival minute).
+
+    The topic is decoded once with no measure required and written to the
+    checkpoint folder; each analysis then keeps the ticks carrying its
+    measures, which accepts exactly the records that validation with those
+    measures required would accept.  The start comes from the arrival column
+    alone, a narrow scan.
     """
     raw = read_table(spark, folder, "tick_messages")
     start = raw.agg(F.min(F.unix_micros("timestamp")).alias("_t")).select(
         (F.col("_t") - F.pmod(F.col("_t"), F.lit(MICROS_PER_MINUTE))).alias("_start"))
-    ticks = R.decoded(tick_messages(spark, folder), required, check_timestamp=False)
+    ticks = R.decoded(tick_messages(spark, folder), required=(), check_timestamp=False).select(
+        "symbol", "arrival_time", "open", "close", "volume")
     # One row: a proven-size broadcast.
-    return ticks.crossJoin(F.broadcast(start))
+    return materialize(ticks.crossJoin(F.broadcast(start)))
+
+
+def _with_measures(ticks: DataFrame, required) -> DataFrame:
+    cond = F.lit(True)
+    for m in required:
+        cond = cond & F.col(m).isNotNull()
+    return ticks.where(cond)
 
 
 def _slot_end(step_us: int, extra_steps: int = 0):
@@ -69,8 +81,8 @@ def _carry_idle(per_window: DataFrame, step_us: int, measures: list[str]) -> Dat
                      *[F.when(own, F.col(m)).otherwise(F.lit(0)).alias(m) for m in measures])
 
 
-def _price_windows(spark: SparkSession, folder: str, length_min: int, slide_min: int) -> DataFrame:
-    ticks = _job_clock(spark, folder, M.PRICE_REQUIRED)
+def _price_windows(ticks: DataFrame, length_min: int, slide_min: int) -> DataFrame:
+    ticks = _with_measures(ticks, M.PRICE_REQUIRED)
     slide_us, ratio = minutes(slide_min), length_min // slide_min
     ends = F.explode(F.array(*[_slot_end(slide_us, k) for k in range(ratio)]))
     rows = ticks.select("symbol", ends.alias("_end"), exact(F.col("open")).alias("_o"), exact(F.col("close")).alias("_c"))
@@ -85,15 +97,15 @@ def _mean(total: str, n: str = "n"):
     return F.when(F.col(n) > 0, F.col(total) / F.col(n)).otherwise(F.lit(NAN))
 
 
-def parity_moving_avg_close(spark: SparkSession, folder: str, length_min: int = 10, slide_min: int = 5) -> DataFrame:
-    w = _price_windows(spark, folder, length_min, slide_min)
+def parity_moving_avg_close(ticks: DataFrame, length_min: int = 10, slide_min: int = 5) -> DataFrame:
+    w = _price_windows(ticks, length_min, slide_min)
     return w.select(F.lit("moving_avg_close").alias("analysis"), F.timestamp_micros("_end").alias("window_end"),
                     F.lit(None).cast("int").alias("rank"), "symbol", _mean("s_close").alias("value"),
                     F.col("n").cast("long").alias("n"))
 
 
-def parity_top_profit(spark: SparkSession, folder: str, length_min: int = 10, slide_min: int = 5) -> DataFrame:
-    w = _price_windows(spark, folder, length_min, slide_min)
+def parity_top_profit(ticks: DataFrame, length_min: int = 10, slide_min: int = 5) -> DataFrame:
+    w = _price_windows(ticks, length_min, slide_min)
     profits = w.select("_end", "symbol", (_mean("s_close") - _mean("s_open")).alias("value"), "n")
     # Spark orders NaN above every number, as the original sort did.
     best = rankings.rank_within(profits, "_end", "value", k=1)
@@ -101,8 +113,8 @@ def parity_top_profit(spark: SparkSession, folder: str, length_min: int = 10, sl
                        F.col("rank").cast("int").alias("rank"), "symbol", "value", F.col("n").cast("long").alias("n"))
 
 
-def parity_top_volume(spark: SparkSession, folder: str, length_min: int = 10, k: int = 4) -> DataFrame:
-    ticks = _job_clock(spark, folder, M.VOLUME_REQUIRED)
+def parity_top_volume(ticks: DataFrame, length_min: int = 10, k: int = 4) -> DataFrame:
+    ticks = _with_measures(ticks, M.VOLUME_REQUIRED)
     step = minutes(length_min)
     per = ticks.groupBy(_slot_end(step).alias("_end"), "symbol").agg(
         F.sum(F.abs(exact(F.col("volume")))).alias("x_volume"))
@@ -121,8 +133,9 @@ def live_parity_analysis(spark: SparkSession, folder: str, analysis: str | None
         "top_volume": parity_top_volume,
     }
     names = [analysis] if analysis else list(ANALYSES)
+    ticks = _job_clock(spark, folder)
     out = None
     for name in names:
-        df = parts[name](spark, folder).select(*OUTPUT)
+        df = parts[name](ticks).select(*OUTPUT)
         out = df if out is None else out.unionByName(df)
     return out
