@@ -112,3 +112,18 @@ def test_pane_rollup_equals_direct_windows(spark, folder):
     direct = _rows(history.window_price_totals(spark, folder), "window_end", "symbol", "n", "sum_open", "sum_close")
     rolled = _rows(history.pane_rollup(spark, folder), "window_end", "symbol", "n", "sum_open", "sum_close")
     assert direct == rolled
+
+
+def test_report_blocks(spark, folder):
+    from ticklens.operators import reports
+
+    blocks = dict(_rows(reports.top_volume_blocks(history.report_top_volume(spark, folder)), "window_end", "block"))
+    assert blocks[at("00:10:00")] == "\n".join([
+        "-" * 29, "Top Cryptocurrency by volume traded(Symbol, Volume):",
+        "ETH --> 35.0", "BTC --> 30.0", "LTC --> 8.0", "XRP --> 8.0", "-" * 29])
+    q1 = dict(_rows(reports.moving_avg_blocks(history.report_moving_avg(spark, folder)), "window_end", "block"))
+    assert q1[at("00:05:00")].endswith("Time: 1704067500000 ms\n" + "-" * 43 + "\n(BTC,105.0)\n(ETH,51.0)")
+    printed = []
+    reports.print_blocks(reports.top_volume_blocks(history.report_top_volume(spark, folder)), limit=1,
+                         out=printed.append)
+    assert printed == [blocks[at("00:10:00")]]

@@ -311,21 +311,44 @@ def start_top_volume(records: DataFrame, board_path: str, quarantine_path: str,
     ]
 
 
-def _folders_before(spark, path: str, batch_id: int) -> DataFrame | None:
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+def _fs(spark, path: str):
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def _latest_folder_before(spark, path: str, batch_id: int) -> str | None:
+    """The ``batch_id=N`` folder under ``path`` with the largest N below ``batch_id``.
+
+    Found from the directory listing, so only that one snapshot is read.
+    """
+    hpath, fs = _fs(spark, path)
     if not fs.exists(hpath):
         return None
-    return spark.read.parquet(path).where(F.col("batch_id") < batch_id)
+    best = None
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("batch_id="):
+            n = int(name.split("=", 1)[1])
+            if n < batch_id and (best is None or n > best):
+                best = n
+    return None if best is None else _batch_folder(path, best)
+
+
+def _latest_before(spark, path: str, batch_id: int) -> DataFrame | None:
+    folder = _latest_folder_before(spark, path, batch_id)
+    return None if folder is None else spark.read.parquet(folder)
 
 
-def start_dedup_ticks(records: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def start_dedup_ticks(records: DataFrame, path: str, checkpoint: str, horizon_days: int | None = 1,
+                      trigger: dict | None = None) -> StreamingQuery:
     """Append each accepted tick once, dropping later copies of the same message bytes.
 
     Within a micro-batch the first copy in arrival order is kept; copies of
-    messages already in the table (earlier batches) are dropped by an
-    anti-join on the SHA-256 digest of the value.
+    messages already in the table are dropped by an anti-join on the SHA-256
+    digest of the value.  The table is partitioned by arrival date, and with a
+    retry horizon (default one day) the anti-join reads only the dates a retry
+    of this batch's messages could fall on; ``horizon_days=None`` compares
+    with the whole table.
     """
     digest = F.unhex(F.sha2(F.col("value"), 256)).alias("digest")
     ticks = R.decoded(records, keep=[digest], unique=False)
@@ -333,10 +356,16 @@ def start_dedup_ticks(records: DataFrame, path: str, checkpoint: str, trigger: d
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         first = R.first_in_arrival_order(batch, "digest", [*R.DECODED_COLUMNS, "digest"])
-        seen = _folders_before(spark, path, batch_id)
-        if seen is not None:
+        hpath, fs = _fs(spark, path)
+        if fs.exists(hpath):
+            seen = spark.read.parquet(path).where(F.col("batch_id") < batch_id)
+            if horizon_days is not None:
+                since = batch.agg(F.date_sub(F.min(utc_date(F.col("arrival_time"))), horizon_days).alias("d"))
+                # One row: a proven-size broadcast; the date filter prunes partitions.
+                seen = seen.join(F.broadcast(since), F.col("arrival_date") >= F.col("d")).drop("d")
             first = first.join(seen.select("digest"), "digest", "left_anti")
-        first.select(*R.DECODED_COLUMNS, "digest").write.mode("overwrite").parquet(_batch_folder(path, batch_id))
+        out = first.select(*R.DECODED_COLUMNS, "digest", utc_date(F.col("arrival_time")).alias("arrival_date"))
+        out.write.mode("overwrite").partitionBy("arrival_date").parquet(_batch_folder(path, batch_id))
 
     return _start(ticks, "dedup_ticks", checkpoint, trigger, batch_writer=write)
 
@@ -345,10 +374,10 @@ def start_late_ticks(records: DataFrame, path: str, checkpoint: str, length_min:
                      delay_min: int = 1, trigger: dict | None = None) -> StreamingQuery:
     """Side output of accepted ticks the live moving average leaves out of a window.
 
-    Keeps a log with each batch's largest accepted event time next to the
-    output (``_marks``); a batch's watermark is the largest logged value of
-    earlier batches minus the delay, exactly as the moving-average query
-    computes it.
+    Next to the output (``_marks``) every batch writes the largest accepted
+    event time seen so far; a batch's watermark is the previous batch's value
+    minus the delay, exactly as the moving-average query computes it.  Only
+    the latest earlier entry is read.
     """
     slide_us, ratio = slide_min * MICROS_PER_MINUTE, length_min // slide_min
     acc = accepted_stream(records, M.PRICE_REQUIRED).select(
@@ -360,11 +389,10 @@ def start_late_ticks(records: DataFrame, path: str, checkpoint: str, length_min:
         spark = batch.sparkSession
         batch = batch.persist()
         try:
-            seen = _folders_before(spark, marks_path, batch_id)
-            if seen is None:
-                mark = spark.range(1).select(F.lit(None).cast("long").alias("_wm"))
-            else:
-                mark = seen.agg((F.max("max_event") - F.lit(delay_min * MICROS_PER_MINUTE)).alias("_wm"))
+            prior = _latest_before(spark, marks_path, batch_id)
+            if prior is None:
+                prior = spark.range(1).select(F.lit(None).cast("long").alias("max_event"))
+            mark = prior.select((F.col("max_event") - F.lit(delay_min * MICROS_PER_MINUTE)).alias("_wm"))
             t = F.unix_micros("event_time")
             first_end = t - F.pmod(t, F.lit(slide_us)) + F.lit(slide_us)
             closed = F.floor((F.col("_wm") - first_end) / F.lit(slide_us)) + 1
@@ -373,8 +401,9 @@ def start_late_ticks(records: DataFrame, path: str, checkpoint: str, length_min:
                 *R.RECORD_KEY, "symbol", "event_time", "arrival_time",
                 F.timestamp_micros("_wm").alias("watermark"), dropped.cast("int").alias("dropped"))
             late.where(F.col("dropped") > 0).write.mode("overwrite").parquet(_batch_folder(late_path, batch_id))
-            batch.agg(F.max(F.unix_micros("event_time")).alias("max_event")).where(
-                F.col("max_event").isNotNull()).write.mode("overwrite").parquet(_batch_folder(marks_path, batch_id))
+            own = batch.agg(F.max(F.unix_micros("event_time")).alias("m"))
+            running = own.crossJoin(prior).select(F.greatest("m", "max_event").alias("max_event"))
+            running.write.mode("overwrite").parquet(_batch_folder(marks_path, batch_id))
         finally:
             batch.unpersist()
 
@@ -406,11 +435,6 @@ def start_replay_moving_avg_close(lines: DataFrame, path: str, quarantine_path:
     ]
 
 
-def arrival_minute(col: str = "arrival_time"):
-    """Epoch microseconds of the arrival minute: the micro-batch a record belongs to."""
-    return floor_micros(F.col(col), MICROS_PER_MINUTE)
-
-
 # ------------------------------------------------------------------ console reports
 
 def start_moving_avg_report(records: DataFrame, checkpoint: str, length_min: int = 10, slide_min: int = 5,
@@ -458,14 +482,6 @@ def start_top_volume_report(records: DataFrame, checkpoint: str, k: int = 4, tri
 
 # ------------------------------------------------------------------ arrival-clock leaderboard
 
-def _latest_before(spark, path: str, batch_id: int) -> DataFrame | None:
-    earlier = _folders_before(spark, path, batch_id)
-    if earlier is None:
-        return None
-    last = earlier.agg(F.max("batch_id").alias("_b"))
-    return earlier.join(F.broadcast(last), earlier["batch_id"] == last["_b"]).drop("_b", "batch_id")
-
-
 STATE_SCHEMA = "kind string, window_end timestamp, symbol string, x_volume decimal(38,8), seen bigint"
 
 
