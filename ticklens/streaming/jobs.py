@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ticklens.functions import messages as M
 from ticklens.functions.exact import exact, exact_mean_key, mean_double, to_double
-from ticklens.functions.timeutil import MICROS_PER_MINUTE, floor_micros, utc_date
+from ticklens.functions.timeutil import MICROS_PER_MINUTE, utc_date
 from ticklens.operators import records as R
 from ticklens.operators import rankings
 
