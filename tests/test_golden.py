@@ -127,3 +127,14 @@ def test_report_blocks(spark, folder):
     reports.print_blocks(reports.top_volume_blocks(history.report_top_volume(spark, folder)), limit=1,
                          out=printed.append)
     assert printed == [blocks[at("00:10:00")]]
+
+
+def test_window_alignment_offset(spark, folder):
+    from ticklens.sources.tables import price_ticks
+
+    shifted = _rows(history.moving_avg_close_of(price_ticks(spark, folder), offset_min=2),
+                    "window_end", "symbol", "avg_close", "n")
+    assert (at("00:07:00"), "BTC", 105.0, 2) in shifted and (at("00:07:00"), "ETH", 54.5, 2) in shifted
+    assert all(e.minute % 5 == 2 for e, _, _, _ in shifted)
+    vol = _rows(history.running_volume_of(price_ticks(spark, folder), offset_min=3), "window_end", "symbol")
+    assert all(e.minute % 10 == 3 for e, _ in vol)

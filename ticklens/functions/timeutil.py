@@ -16,10 +16,13 @@ MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
-def floor_micros(ts: Column, step_micros: int) -> Column:
-    """Epoch microseconds of the start of the ``step_micros`` bucket holding ``ts``."""
+def floor_micros(ts: Column, step_micros: int, offset_micros: int = 0) -> Column:
+    """Epoch microseconds of the start of the ``step_micros`` bucket holding ``ts``.
+
+    Buckets start at multiples of the step after ``offset_micros`` past the epoch.
+    """
     us = F.unix_micros(ts)
-    return us - F.pmod(us, F.lit(step_micros))
+    return us - F.pmod(us - F.lit(offset_micros), F.lit(step_micros))
 
 
 def floor_time(ts: Column, step_micros: int) -> Column:
@@ -27,9 +30,9 @@ def floor_time(ts: Column, step_micros: int) -> Column:
     return F.timestamp_micros(floor_micros(ts, step_micros))
 
 
-def bucket_end(ts: Column, step_micros: int) -> Column:
+def bucket_end(ts: Column, step_micros: int, offset_micros: int = 0) -> Column:
     """End of the half-open bucket of width ``step_micros`` that holds ``ts``."""
-    return F.timestamp_micros(floor_micros(ts, step_micros) + F.lit(step_micros))
+    return F.timestamp_micros(floor_micros(ts, step_micros, offset_micros) + F.lit(step_micros))
 
 
 def utc_hour(ts: Column) -> Column:

@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticklens.functions import messages as M
-from ticklens.functions.timeutil import MICROS_PER_MINUTE, floor_micros
 
 RECORD_KEY = ["topic", "partition", "offset"]
 TICK_COLUMNS = ["symbol", "event_time", "open", "high", "low", "close", "volume"]
@@ -104,7 +103,3 @@ def prefix_max_before(df: DataFrame, group: str, order: list[str], value: str, b
     df = df.withColumn("_imax", F.max(value).over(in_bucket))
     out = df.join(prior_buckets, [group, "_bucket"], "left")
     return out.withColumn(alias, F.greatest(F.col("_imax"), F.col("_pmax"))).drop("_bucket", "_imax", "_pmax")
-
-
-def arrival_minute_bucket(ts: str = "arrival_time") -> Column:
-    return floor_micros(F.col(ts), MICROS_PER_MINUTE)

@@ -30,11 +30,15 @@ def _interval(mins: int) -> str:
     return f"{mins} minutes"
 
 
-def window_end(time_col: str, length_min: int, slide_min: int | None = None) -> Column:
-    """End of the window(s) holding ``time_col``; sliding windows expand rows."""
+def window_end(time_col: str, length_min: int, slide_min: int | None = None, offset_min: int = 0) -> Column:
+    """End of the window(s) holding ``time_col``; sliding windows expand rows.
+
+    ``offset_min`` shifts the alignment from the epoch (Spark's ``startTime``).
+    """
     if slide_min is None or slide_min == length_min:
-        return bucket_end(F.col(time_col), minutes(length_min))
-    return F.window(time_col, _interval(length_min), _interval(slide_min)).end
+        return bucket_end(F.col(time_col), minutes(length_min), minutes(offset_min % length_min))
+    start = _interval(offset_min % slide_min)
+    return F.window(time_col, _interval(length_min), _interval(slide_min), start).end
 
 
 def price_totals(
@@ -42,6 +46,7 @@ def price_totals(
     length_min: int = DEFAULT_LENGTH_MIN,
     slide_min: int = DEFAULT_SLIDE_MIN,
     time_col: str = "event_time",
+    offset_min: int = 0,
 ) -> DataFrame:
     """Mergeable accumulator per (window_end, symbol) over rows with finite open and close.
 
@@ -50,7 +55,7 @@ def price_totals(
     """
     counted = ticks.where(F.col("symbol").isNotNull() & is_finite(F.col("open")) & is_finite(F.col("close")))
     counted = counted.select(
-        window_end(time_col, length_min, slide_min).alias("window_end"),
+        window_end(time_col, length_min, slide_min, offset_min).alias("window_end"),
         "symbol",
         exact(F.col("open")).alias("_o"),
         exact(F.col("close")).alias("_c"),
@@ -70,13 +75,14 @@ def measure_totals(
     slide_min: int | None = DEFAULT_SLIDE_MIN,
     time_col: str = "event_time",
     absolute: bool = False,
+    offset_min: int = 0,
 ) -> DataFrame:
     """n and exact sum ``x_<measure>`` per (window_end, symbol) over rows with a finite measure."""
     value = exact(F.col(measure))
     if absolute:
         value = F.abs(value)
     counted = ticks.where(F.col("symbol").isNotNull() & is_finite(F.col(measure))).select(
-        window_end(time_col, length_min, slide_min).alias("window_end"), "symbol", value.alias("_v")
+        window_end(time_col, length_min, slide_min, offset_min).alias("window_end"), "symbol", value.alias("_v")
     )
     return counted.groupBy("window_end", "symbol").agg(
         F.count(F.lit(1)).alias("n"), F.sum("_v").alias(f"x_{measure}")
@@ -84,17 +90,18 @@ def measure_totals(
 
 
 def moving_avg(ticks: DataFrame, measure: str = "close", length_min: int = DEFAULT_LENGTH_MIN,
-               slide_min: int = DEFAULT_SLIDE_MIN, time_col: str = "event_time") -> DataFrame:
+               slide_min: int = DEFAULT_SLIDE_MIN, time_col: str = "event_time", offset_min: int = 0) -> DataFrame:
     """Mean of ``measure`` per symbol and sliding window: window_end, symbol, avg_<measure>, n."""
-    totals = measure_totals(ticks, measure, length_min, slide_min, time_col)
+    totals = measure_totals(ticks, measure, length_min, slide_min, time_col, offset_min=offset_min)
     return totals.select(
         "window_end", "symbol", mean_double(F.col(f"x_{measure}"), F.col("n")).alias(f"avg_{measure}"), "n"
     )
 
 
-def window_volume(ticks: DataFrame, length_min: int = DEFAULT_LENGTH_MIN, time_col: str = "event_time") -> DataFrame:
+def window_volume(ticks: DataFrame, length_min: int = DEFAULT_LENGTH_MIN, time_col: str = "event_time",
+                  offset_min: int = 0) -> DataFrame:
     """Sum of absolute volumes per symbol and tumbling window: window_end, symbol, x_volume, n."""
-    return measure_totals(ticks, "volume", length_min, None, time_col, absolute=True)
+    return measure_totals(ticks, "volume", length_min, None, time_col, absolute=True, offset_min=offset_min)
 
 
 def minute_panes(ticks: DataFrame, time_col: str = "event_time") -> DataFrame:

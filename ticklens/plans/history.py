@@ -28,14 +28,14 @@ TOP_K = 4
 # ---------------------------------------------------------------- operators on a tick DataFrame
 
 def moving_avg_close_of(ticks: DataFrame, length_min: int = L, slide_min: int = S,
-                        time_col: str = "event_time") -> DataFrame:
-    return windows.moving_avg(ticks, "close", length_min, slide_min, time_col)
+                        time_col: str = "event_time", offset_min: int = 0) -> DataFrame:
+    return windows.moving_avg(ticks, "close", length_min, slide_min, time_col, offset_min)
 
 
 def window_profit_of(ticks: DataFrame, length_min: int = L, slide_min: int = S,
-                     time_col: str = "event_time") -> DataFrame:
+                     time_col: str = "event_time", offset_min: int = 0) -> DataFrame:
     """window_end, symbol, profit (mean close - mean open), n, plus the exact ``_key``."""
-    totals = windows.price_totals(ticks, length_min, slide_min, time_col)
+    totals = windows.price_totals(ticks, length_min, slide_min, time_col, offset_min)
     return totals.select(
         "window_end", "symbol",
         mean_double(F.col("x_diff"), F.col("n")).alias("profit"),
@@ -45,14 +45,16 @@ def window_profit_of(ticks: DataFrame, length_min: int = L, slide_min: int = S,
 
 
 def top_profit_of(ticks: DataFrame, length_min: int = L, slide_min: int = S,
-                  time_col: str = "event_time") -> DataFrame:
-    profits = window_profit_of(ticks, length_min, slide_min, time_col)
+                  time_col: str = "event_time", offset_min: int = 0) -> DataFrame:
+    profits = window_profit_of(ticks, length_min, slide_min, time_col, offset_min)
     return rankings.best_per_group(profits, "window_end", "_key", ["profit"]).select("window_end", "symbol", "profit")
 
 
-def running_volume_of(ticks: DataFrame, length_min: int = L, time_col: str = "event_time") -> DataFrame:
+def running_volume_of(ticks: DataFrame, length_min: int = L, time_col: str = "event_time",
+                      offset_min: int = 0) -> DataFrame:
     """window_end, symbol, exact x_volume and cum_x_volume, idle intervals carried forward."""
-    per_window = windows.window_volume(ticks, length_min, time_col).select("window_end", "symbol", "x_volume")
+    per_window = windows.window_volume(ticks, length_min, time_col, offset_min).select(
+        "window_end", "symbol", "x_volume")
     return rankings.running_totals(per_window, "x_volume", minutes(length_min))
 
 
