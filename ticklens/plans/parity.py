@@ -1,8 +1,8 @@
-"""The three analyses exactly as the original live jobs computed them.
+"""Classic live mode: the three analyses on the arrival clock, as first deployed.
 
-The original jobs ran on one-minute batches of *arrival* time starting when
-the job started, never read the tick's own timestamp, and kept every symbol
-ever seen in their window state:
+In classic mode the jobs run on one-minute batches of *arrival* time starting
+when the job starts, never read the tick's own timestamp, and keep every
+symbol ever seen in their window state:
 
 * Q1 and Q2 slide a 10-minute window every 5 minutes, aligned to the job
   start (the first window covers only 5 minutes).  A symbol that went quiet
@@ -16,7 +16,7 @@ Here the job start is the minute of the first record's arrival.  Results are
 in one long table: ``analysis`` (``moving_avg_close``, ``top_profit`` or
 ``top_volume``), ``window_end``, ``rank`` (null for Q1), ``symbol``, ``value``
 (mean close, profit or running volume) and ``n`` (ticks in the window; null
-for Q3).  Ties, which the original left unordered, go to the smaller symbol.
+for Q3).  Ties, unordered in classic mode, go to the smaller symbol here.
 """
 
 from __future__ import annotations
@@ -107,7 +107,7 @@ def parity_moving_avg_close(ticks: DataFrame, length_min: int = 10, slide_min: i
 def parity_top_profit(ticks: DataFrame, length_min: int = 10, slide_min: int = 5) -> DataFrame:
     w = _price_windows(ticks, length_min, slide_min)
     profits = w.select("_end", "symbol", (_mean("s_close") - _mean("s_open")).alias("value"), "n")
-    # Spark orders NaN above every number, as the original sort did.
+    # Spark orders NaN above every number, as the classic sort does.
     best = rankings.rank_within(profits, "_end", "value", k=1)
     return best.select(F.lit("top_profit").alias("analysis"), F.timestamp_micros("_end").alias("window_end"),
                        F.col("rank").cast("int").alias("rank"), "symbol", "value", F.col("n").cast("long").alias("n"))

@@ -12,7 +12,7 @@ Event-time jobs use ``withWatermark`` on the accepted ticks' ``event_time``
 (delay 1 minute by default): a tick is dropped from a window that ended at or
 before the watermark of its micro-batch, and a window is appended once the
 watermark passes its end.  The default trigger is one micro-batch per minute
-(ten minutes for the volume leaderboard), matching the original jobs.
+(ten minutes for the volume leaderboard), as in classic live mode.
 """
 
 from __future__ import annotations
@@ -487,7 +487,7 @@ STATE_SCHEMA = "kind string, window_end timestamp, symbol string, x_volume decim
 
 def start_arrival_top_volume(records: DataFrame, path: str, checkpoint: str, k: int = 4, length_min: int = 10,
                              trigger: dict | None = None) -> StreamingQuery:
-    """The original Q3 live: running absolute volume per symbol, top k at each passed arrival interval.
+    """Classic live Q3: running absolute volume per symbol, top k at each passed arrival interval.
 
     Records reach the job in arrival order.  Each micro-batch adds its ticks
     to the pending per-interval sums; every interval whose end the arrival
