@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ticklens.llm.components import connected_components
 from ticklens.llm.tables import written
-from ticklens.llm.words import SPACES, joined_words, ragged, split_words, text_slices
+from ticklens.llm.words import SPACES, joined_words, ragged, split_words, text_slices, whole_groups
 
 SHINGLE = 4
 MAX_BITS = 4
@@ -76,22 +76,6 @@ def file_segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                                               pa.array(flip == 0)], ["key", "bits", "own"])
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
-    """Columns of consecutive batches sorted by the first, cut only where its value changes."""
-    held: list[tuple[np.ndarray, ...]] = []
-    for batch in batches:
-        columns = tuple(c.to_numpy(zero_copy_only=False) for c in batch.columns)
-        if not len(columns[0]):
-            continue
-        cut = int(np.searchsorted(columns[0], columns[0][-1], "left"))
-        if cut or (held and held[-1][0][-1] != columns[0][0]):
-            yield tuple(np.concatenate(c) for c in zip(*held, tuple(c[:cut] for c in columns)))
-            held = []
-        held.append(tuple(c[cut:] for c in columns))
-    if held:
-        yield tuple(np.concatenate(c) for c in zip(*held))
-
-
 def spanning_links(bits: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Links that connect whatever is connected in one group, at most one per fingerprint."""
     left = np.unique(bits)

@@ -15,11 +15,13 @@ class WordEncoder:
     """Encodes each distinct word of a slice once and copies its ids to every place it stands.
 
     This gives the ids of the whole text only if the tokenizer drops white
-    space and splits at it, as ``word_bpe_49k.json`` does.
+    space and splits at it, as ``word_bpe_49k.json`` does.  With
+    ``plain_specials`` the names of special tokens in a text are ordinary text.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, plain_specials: bool = False):
         self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = plain_specials
         self.known: dict[int, np.ndarray] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
