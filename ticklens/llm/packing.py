@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklens.llm.tables import written
-from ticklens.llm.tokens import WordEncoder
+from ticklens.llm.tokens import word_encoder
 from ticklens.llm.words import ragged, text_slices
 
 LENGTH = 2048
@@ -70,7 +70,7 @@ def _first_number(level: int) -> int:
 
 def pack_pieces(batches: Iterable[pa.RecordBatch], tokenizer: str, length: int, group: int) -> Iterator[pa.RecordBatch]:
     """Tokenise documents, cut the long ones, and pack each ``group`` of pieces."""
-    encoder, waiting, n_waiting, number = WordEncoder(tokenizer), [], 0, _first_number(0)
+    encoder, waiting, n_waiting, number = word_encoder(tokenizer), [], 0, _first_number(0)
 
     def packed() -> pa.RecordBatch:
         nonlocal number

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ticklens.llm.tables import written
-from ticklens.llm.tokens import WordEncoder
+from ticklens.llm.tokens import word_encoder
 from ticklens.llm.words import text_slices
 from ticklens.session import new_work_path
 
@@ -35,7 +35,7 @@ def write_tokens(batches: Iterable[pa.RecordBatch], folder: str, tokenizer: str,
 
     A task that runs twice writes two files; only the one whose rows are kept is read.
     """
-    encoder, place = WordEncoder(tokenizer, plain_specials=True), 0
+    encoder, place = word_encoder(tokenizer, plain_specials=True), 0
     context = TaskContext.get()
     file = f"{folder}/tokens-{context.partitionId():05d}-{context.taskAttemptId()}.bin"
     system, path = FileSystem.from_uri(file)
