@@ -31,11 +31,11 @@ SEARCHES = 500_000
 
 
 def cut_stretches(batches: Iterable[pa.RecordBatch], window: int, n_shards: int) -> Iterator[pa.RecordBatch]:
-    """Per slice and shard one row with the stretches, their words coded by a dictionary of the slice."""
-    compressor = zstandard.ZstdCompressor(level=1)
+    """Per slice and shard one row with the compressed text of the stretches and where they stand."""
+    compressor = zstandard.ZstdCompressor(level=3)
     for batch in text_slices(batches, max_bytes=SLICE_BYTES):
-        words = split_words(batch["text"])
-        hashes = word_hashes(words)
+        words = joined_words(split_words(batch["text"]))
+        data, hashes = words.data.tobytes(), word_hashes(words)
         n_windows = np.maximum(np.diff(words.first) - window + 1, 0)
         at = ragged(words.first[:-1], n_windows)
         if not len(at):
@@ -54,10 +54,10 @@ def cut_stretches(batches: Iterable[pa.RecordBatch], window: int, n_shards: int)
         cuts = np.flatnonzero(np.concatenate([[True], shard[1:] != shard[:-1], [True]]))
         payloads = []
         for a, b in zip(cuts, cuts[1:]):
-            known, coded = np.unique(hashes[ragged(start[a:b], sizes[a:b])], return_inverse=True)
+            spans = zip(words.start[start[a:b]].tolist(), words.end[start[a:b] + sizes[a:b] - 1].tolist())
             payloads.append(compressor.compress(pickle.dumps((
-                known, coded.astype(np.uint16 if len(known) < 1 << 16 else np.uint32), sizes[a:b].astype(np.uint8),
-                (anchor - start)[a:b].astype(np.uint8), ids[a:b], (start - words.first[document])[a:b].astype(np.int32)))))
+                b" ".join([data[i:j] for i, j in spans]), sizes[a:b].astype(np.uint8), (anchor - start)[a:b].astype(np.uint8),
+                ids[a:b], (start - words.first[document])[a:b].astype(np.int32)))))
         yield pa.RecordBatch.from_arrays([pa.array(shard[cuts[:-1]].astype(np.int32)), pa.array(payloads, pa.binary())],
                                          ["shard", "stretches"])
 
@@ -92,11 +92,14 @@ def earliest_documents(words: np.ndarray, sizes: np.ndarray, earliest: np.ndarra
 
 def match_shard(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Ranges ``doc_id, start, stop`` of words that an earlier document has too."""
-    parts = [pickle.loads(zstandard.decompress(row)) for batch in batches for row in batch["stretches"].to_pylist()]
+    parts = []
+    for batch in batches:
+        for row in batch["stretches"]:
+            text, *places = pickle.loads(zstandard.decompress(row.as_py()))
+            parts.append((word_hashes(split_words(pa.array([text.decode()]))), *places))
     if not parts:
         return
-    words = np.concatenate([known[coded] for known, coded, *_ in parts])
-    sizes, offsets, ids, starts = (np.concatenate(c) for c in list(zip(*parts))[2:])
+    words, sizes, offsets, ids, starts = (np.concatenate(c) for c in zip(*parts))
     del parts
     sizes = sizes.astype(np.int64)
     first = np.cumsum(sizes) - sizes

@@ -97,7 +97,7 @@ def joined_words(words: Words) -> Words:
 def _power(name: str, base: int, n: int) -> np.ndarray:
     have = _powers.get(name)
     if have is None or len(have) < n:
-        steps = np.full(max(n, SLICE_BYTES + 1), base, np.uint64)
+        steps = np.full(max(n + n // 4, SLICE_BYTES + 1), base, np.uint64)
         steps[0] = 1
         _powers[name] = have = np.multiply.accumulate(steps)
     return have[:n]
