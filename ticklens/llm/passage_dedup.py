@@ -25,15 +25,14 @@ from ticklens.llm.words import SPACES, covered, joined_words, mixed, ragged, spl
 
 WINDOW = 13
 ANCHOR = 3
-SHARD_BYTES = 12 << 20
-SLICE_BYTES = 8 << 20
-SEARCHES = 500_000
+SHARD_BYTES = 6 << 20
+SEARCHES = 200_000
 
 
 def cut_stretches(batches: Iterable[pa.RecordBatch], window: int, n_shards: int) -> Iterator[pa.RecordBatch]:
     """Per slice and shard one row with the compressed text of the stretches and where they stand."""
     compressor = zstandard.ZstdCompressor(level=3)
-    for batch in text_slices(batches, max_bytes=SLICE_BYTES):
+    for batch in text_slices(batches):
         words = joined_words(split_words(batch["text"]))
         data, hashes = words.data.tobytes(), word_hashes(words)
         n_windows = np.maximum(np.diff(words.first) - window + 1, 0)
