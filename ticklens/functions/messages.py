@@ -2,9 +2,9 @@
 
 A message looks like::
 
-    {"symbol": "BTC", "timestamp": "2024-01-01 00:00:00",
-     "priceData": {"close": 8063.07, "high": 8063.32, "low": 8048.36,
-                   "open": 8052.58, "volume": -983281.62}}
+    {"symbol": "BTC", "timestamp": "2024-05-17 09:41:00",
+     "priceData": {"close": 12.75, "high": 13.1, "low": 12.4,
+                   "open": 12.5, "volume": -340.25}}
 
 Parsing uses Spark's strict variant parser (``try_parse_json``), which rejects
 single quotes, bare ``NaN`` tokens, leading zeros and duplicate keys.  The text
@@ -48,9 +48,9 @@ BAD_TIMESTAMP = "bad_timestamp"
 REASONS = (MALFORMED, UNKNOWN_FIELD, BAD_NUMBER, MISSING_FIELD, BAD_TIMESTAMP)
 
 # A number written as text: sign, digits, optional fraction and exponent.
-NUMBER_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+NUMBER_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # Event time text, read as UTC.
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # Prices and volumes must fit decimal(28,8).
 MAX_MAGNITUDE = 1e20
@@ -65,10 +65,16 @@ RECORD_TYPE = (
 
 
 def parse_message(message: Column) -> Column:
-    """The message as a variant; null unless the text is exactly one JSON value."""
+    """The message as a variant; null unless the text is exactly one JSON value.
+
+    The parser stops at the end of the first value, so the text is parsed inside
+    an array.  A ``]`` of its own could close that array early; such a text must
+    also be the value of an object, which a ``]`` cannot close.
+    """
     wrapped = F.try_parse_json(F.concat(F.lit("["), message, F.lit("]")))
     items = F.try_variant_get(wrapped, "$", "array<variant>")
-    return F.when(F.size(items) == 1, F.element_at(items, 1))
+    member = F.try_parse_json(F.concat(F.lit('{"m":'), message, F.lit("}")))
+    return F.when((F.size(items) == 1) & (~F.contains(message, F.lit("]")) | member.isNotNull()), F.element_at(items, 1))
 
 
 def _materialize(df: DataFrame, keep: list[Column], value: Column) -> DataFrame:
