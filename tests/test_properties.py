@@ -1,6 +1,7 @@
 """Laws of the window operators on generated ticks."""
 
 import datetime as dt
+import random
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -67,3 +68,16 @@ def test_running_volume_never_falls_and_ends_at_the_total(spark, rows):
     ends = {e for _, e, _ in run}
     last = max(ends)
     assert all(max(e for sym, e, _ in run if sym == s) == last for s in by_symbol)
+
+
+def test_means_are_rounded_once(spark):
+    from decimal import Decimal
+    from fractions import Fraction
+
+    from ticklens.functions.exact import mean_double
+
+    rng = random.Random(7)
+    rows = [(Decimal(rng.randrange(1, 10 ** rng.randrange(3, 20))).scaleb(-8), rng.randrange(1, 5000)) for _ in range(3000)]
+    df = spark.createDataFrame(rows, "total decimal(38,8), n long")
+    for r in df.select("total", "n", mean_double(F.col("total"), F.col("n")).alias("mean")).collect():
+        assert r.mean == float(Fraction(r.total) / r.n), (r.total, r.n)

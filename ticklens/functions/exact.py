@@ -39,5 +39,17 @@ def exact_mean_key(total: Column, n: Column) -> Column:
 
 
 def mean_double(total: Column, n: Column) -> Column:
-    """Mean of an exact total over ``n`` rows, as a double."""
-    return total.cast("double") / n.cast("double")
+    """Mean of an exact total over ``n`` rows, rounded once to the nearest double.
+
+    The quotient is taken in decimal with more digits than a double has and
+    read as text, since both a double division and a scaled-back quotient would
+    round a second time.  Totals under 10 get eighteen more decimals and those
+    under 1e9 ten.
+    """
+    rows = n.cast("decimal(10,0)")
+    tiny = total.try_cast("decimal(9,8)") * F.lit(10**18).cast("decimal(19,0)") / rows
+    small = total.try_cast("decimal(17,8)") * F.lit(10**10).cast("decimal(11,0)") / rows
+    large = total.try_cast("decimal(27,8)") / rows
+    return F.coalesce(F.concat(tiny.cast("decimal(38,17)"), F.lit("E-18")).cast("double"),
+                      F.concat(small.cast("decimal(38,17)"), F.lit("E-10")).cast("double"), large.cast("double"),
+                      total.cast("double") / n.cast("double"))
