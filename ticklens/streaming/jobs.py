@@ -127,17 +127,41 @@ def start_validate(records: DataFrame, ticks_path: str, quarantine_path: str, ch
     ]
 
 
-def start_archive(records: DataFrame, path: str, checkpoint: str, copies_within: str = "1 hour",
-                  trigger: dict | None = None) -> StreamingQuery:
+def _append_new(batch: DataFrame, batch_id: int, path: str, date: str, key: list[str]) -> None:
+    """Write the rows of a batch whose ``key`` no earlier batch has written.
+
+    Rows with equal keys have the same ``date``, so only the dates of this
+    batch are read.  A batch that runs again replaces its own folders.
+    """
+    spark = batch.sparkSession
+    batch = batch.persist()
+    try:
+        dates = [row[0] for row in batch.select(date).distinct().collect()]
+        hpath, fs = _fs(spark, path)
+        new = batch
+        if fs.exists(hpath):
+            seen = spark.read.parquet(path).where(F.col(date).isin(dates) & (F.col("batch_id") < batch_id))
+            new = batch.join(seen.select(*key), key, "left_anti").select(batch.columns)
+        new.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy(date, "batch_id").parquet(path)
+    finally:
+        batch.unpersist()
+
+
+def start_archive(records: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Land every raw record once in a Parquet archive partitioned by arrival date.
 
-    Re-delivered copies of a record (same topic, partition, offset) within
-    ``copies_within`` are dropped with bounded state.
+    Re-delivered copies of a record (same topic, partition, offset) carry its
+    arrival time, so they are looked up among the archived records of that
+    date.  No record is too late to be archived.
     """
-    rows = records.withWatermark("timestamp", copies_within).dropDuplicatesWithinWatermark(R.RECORD_KEY)
-    rows = rows.select("key", "value", *R.RECORD_KEY, F.col("timestamp").alias("arrival_time"),
+    rows = records.select("key", "value", *R.RECORD_KEY, F.col("timestamp").alias("arrival_time"),
                        utc_date(F.col("timestamp")).alias("arrival_date"))
-    return _start(rows, "archive", checkpoint, trigger, path=path, partition_by=["arrival_date"])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _append_new(batch.dropDuplicates(R.RECORD_KEY), batch_id, path, "arrival_date", R.RECORD_KEY)
+
+    return _start(rows, "archive", checkpoint, trigger, batch_writer=write)
 
 
 # ------------------------------------------------------------------ event-time window jobs
@@ -339,33 +363,22 @@ def _latest_before(spark, path: str, batch_id: int) -> DataFrame | None:
     return None if folder is None else spark.read.parquet(folder)
 
 
-def start_dedup_ticks(records: DataFrame, path: str, checkpoint: str, horizon_days: int | None = 1,
+def start_dedup_ticks(records: DataFrame, path: str, checkpoint: str,
                       trigger: dict | None = None) -> StreamingQuery:
     """Append each accepted tick once, dropping later copies of the same message bytes.
 
     Within a micro-batch the first copy in arrival order is kept; copies of
-    messages already in the table are dropped by an anti-join on the SHA-256
-    digest of the value.  The table is partitioned by arrival date, and with a
-    retry horizon (default one day) the anti-join reads only the dates a retry
-    of this batch's messages could fall on; ``horizon_days=None`` compares
-    with the whole table.
+    messages already in the table are dropped by their SHA-256 digest, however
+    late they come.  Equal messages have the same event time, so the table is
+    partitioned by event date and only the dates of the batch are read.
     """
     digest = F.unhex(F.sha2(F.col("value"), 256)).alias("digest")
     ticks = R.decoded(records, keep=[digest], unique=False)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         first = R.first_in_arrival_order(batch, "digest", [*R.DECODED_COLUMNS, "digest"])
-        hpath, fs = _fs(spark, path)
-        if fs.exists(hpath):
-            seen = spark.read.parquet(path).where(F.col("batch_id") < batch_id)
-            if horizon_days is not None:
-                since = batch.agg(F.date_sub(F.min(utc_date(F.col("arrival_time"))), horizon_days).alias("d"))
-                # One row: a proven-size broadcast; the date filter prunes partitions.
-                seen = seen.join(F.broadcast(since), F.col("arrival_date") >= F.col("d")).drop("d")
-            first = first.join(seen.select("digest"), "digest", "left_anti")
-        out = first.select(*R.DECODED_COLUMNS, "digest", utc_date(F.col("arrival_time")).alias("arrival_date"))
-        out.write.mode("overwrite").partitionBy("arrival_date").parquet(_batch_folder(path, batch_id))
+        rows = first.select(*R.DECODED_COLUMNS, "digest", utc_date(F.col("event_time")).alias("event_date"))
+        _append_new(rows, batch_id, path, "event_date", ["digest"])
 
     return _start(ticks, "dedup_ticks", checkpoint, trigger, batch_writer=write)
 
@@ -523,8 +536,14 @@ def start_arrival_top_volume(records: DataFrame, path: str, checkpoint: str, k:
             if clock is None:
                 return
             bound = clock - clock % step
-            closed = pending.where(F.unix_micros("window_end") <= F.lit(bound))
             seeds = state.where("kind = 'total'").select("window_end", "symbol", "x_volume")
+            if last_emitted is not None:
+                # ticks of an interval already reported count from the next report on
+                late = pending.where(F.col("window_end") <= F.lit(last_emitted))
+                seeds = seeds.unionByName(late).groupBy("symbol").agg(F.sum("x_volume").alias("x_volume")).select(
+                    F.lit(last_emitted).alias("window_end"), "symbol", "x_volume")
+                pending = pending.where(F.col("window_end") > F.lit(last_emitted))
+            closed = pending.where(F.unix_micros("window_end") <= F.lit(bound))
             run = rankings.running_totals(closed.unionByName(seeds), "x_volume", step,
                                           until=F.timestamp_micros(F.lit(bound)))
             if last_emitted is not None:
