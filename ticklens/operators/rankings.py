@@ -31,8 +31,8 @@ def rank_within(df: DataFrame, group: str, key: str, k: int | None = None, tie:
 def best_per_group(df: DataFrame, group: str, key: str, carry: list[str], tie: str = "symbol") -> DataFrame:
     """The row with the largest ``key`` per ``group`` (ties to the smaller ``tie``).
 
-    Planned as a hash aggregate of ``min(struct(-key, tie, ...))`` with map-side
-    partial aggregation, so no sort or window is needed.
+    An aggregate of ``min(struct(-key, tie, ...))``: each task reduces its rows
+    to one per group before the shuffle, which a window function would not do.
     """
     best = F.min(F.struct((-F.col(key)).alias("_k"), F.col(tie).alias("_t"), *[F.col(c).alias(c) for c in carry]))
     out = df.groupBy(group).agg(best.alias("_best"))

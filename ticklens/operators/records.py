@@ -71,8 +71,9 @@ def decoded(records: DataFrame, required: Iterable[str] = M.DEFAULT_REQUIRED, ch
 def first_in_arrival_order(df: DataFrame, key: Column | str, carry: list[str]) -> DataFrame:
     """Per ``key``, the row that arrived first by (arrival_time, partition, offset).
 
-    A hash aggregate of ``min(struct(arrival order..., carry...))`` with map-side
-    partial aggregation; no sort is needed.
+    An aggregate of ``min(struct(arrival order..., carry...))``.  Each task first
+    reduces its own rows to one per key (Spark sorts them for that), so a key
+    with many copies never brings them all to one task.
     """
     key_col = F.col(key) if isinstance(key, str) else key
     order = [F.col(c) for c in ARRIVAL_ORDER]
