@@ -3,7 +3,7 @@
 import random
 import re
 
-SCHEMA = "doc_id long, text string, bits long, slot string, word string"
+SCHEMA = "doc_id long, text string, bits long, slot string, word string, benchmark_match string, toxicity double"
 WORDS = [a + b for a in ("ka", "lo", "mi", "tu", "Re", "sé", "no") for b in ("ran", "vel", "dix", "p", "ßo", "m")]
 
 
@@ -13,7 +13,7 @@ def sentence(rng: random.Random, n: int) -> str:
 
 def documents(spark, texts):
     """Documents 0, 1, ... with further columns named like those that operators use themselves."""
-    return spark.createDataFrame([(i, t, i, "x", None) for i, t in enumerate(texts)], SCHEMA)
+    return spark.createDataFrame([(i, t, i, "x", None, "y", 2.0) for i, t in enumerate(texts)], SCHEMA)
 
 
 def odd_texts(seed: int = 3) -> list:

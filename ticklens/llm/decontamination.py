@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ticklens.llm.tables import filtered
 from ticklens.llm.words import PUNCTUATION, covered, ragged, split_words, text_slices, word_hashes
 
 WINDOW = 10
@@ -169,8 +170,7 @@ def list_or_empty(blocks: Iterator[Suffixes], window: int) -> Iterator[Suffixes]
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """The documents that quote no benchmark item, with their own columns."""
-    found = with_matches(docs, benchmark, window)
-    return found.where(F.col(f"{MATCH}.n_hit") == 0).select(*[F.col(f"`{c}`") for c in docs.columns if c != MATCH])
+    return filtered(docs, lambda rows: with_matches(rows, benchmark, window).where(F.col(f"{MATCH}.n_hit") == 0))
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklens.llm.tables import written
+from ticklens.llm.tables import filtered, written
 
 BUCKET_TEXTS = 100_000
 DEPTH = 16
@@ -65,8 +65,13 @@ def copy_groups(docs: DataFrame, bucket_texts: int = BUCKET_TEXTS, key=F.xxhash6
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """One document of every group of equal texts, with its own columns."""
-    return docs.join(copy_groups(docs).where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One document of every group of equal texts, with its own columns.
+
+    Rows that share a doc_id are one document: they stay or go together.
+    Documents without id stay.
+    """
+    return filtered(docs, lambda rows: rows.join(
+        copy_groups(rows).where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti"))
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklens.llm.components import connected_components
-from ticklens.llm.tables import written
+from ticklens.llm.tables import filtered, written
 from ticklens.llm.words import SPACES, joined_words, ragged, split_words, text_slices, whole_groups
 
 SHINGLE = 4
@@ -135,9 +135,13 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, max_bits: int
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
-    """The document with the smallest id of every group of near-duplicates, with its own columns."""
-    groups = near_duplicate_groups(docs, shingle, max_bits)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of every group of near-duplicates, with its own columns.
+
+    Rows that share a doc_id are one document: they stay or go together.
+    Documents without id stay.
+    """
+    return filtered(docs, lambda rows: rows.join(
+        near_duplicate_groups(rows, shingle, max_bits).where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti"))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,9 @@
-"""Intermediate tables that several steps read, kept where every executor can reach them."""
+"""Intermediate tables that several steps read, and filters that leave the columns of documents as they are."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from ticklens.session import new_work_path
@@ -12,3 +14,13 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = new_work_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def filtered(docs: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that ``keep`` leaves of ``docs``, with all columns of ``docs`` under their own names.
+
+    ``keep`` sees ``doc_id`` and ``text`` by name and the others by number, so
+    no column of the documents clashes with one that an operator adds.
+    """
+    plain = [c if c in ("doc_id", "text") else f"column_{i}" for i, c in enumerate(docs.columns)]
+    return keep(docs.toDF(*plain)).select(plain).toDF(*docs.columns)

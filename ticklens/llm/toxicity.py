@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklens.llm.sampling import first_by_hash, held_out
-from ticklens.llm.tables import written
+from ticklens.llm.tables import filtered, written
 from ticklens.llm.words import PUNCTUATION, Words, split_words, text_bytes, text_slices, window_hashes, word_hashes
 
 #: Common English insults, voters that need no labels.
@@ -188,7 +188,7 @@ def with_scores(docs: DataFrame, labels: DataFrame, name: str = "toxicity") -> D
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The documents with a score under ``threshold``, with their own columns."""
-    return with_scores(docs, labels, "toxicity_").where(F.col("toxicity_") < threshold).drop("toxicity_")
+    return filtered(docs, lambda rows: with_scores(rows, labels).where(F.col("toxicity") < threshold))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
