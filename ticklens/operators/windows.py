@@ -104,6 +104,21 @@ def window_volume(ticks: DataFrame, length_min: int = DEFAULT_LENGTH_MIN, time_c
     return measure_totals(ticks, "volume", length_min, None, time_col, absolute=True, offset_min=offset_min)
 
 
+def candles(ticks: DataFrame, length_min: int = DEFAULT_LENGTH_MIN) -> DataFrame:
+    """Per symbol and tumbling window: window_end, symbol, open, high, low, close, volume, n.
+
+    ``ticks`` are decoded records.  The first tick by event time, then arrival
+    order, gives the opening price and the last one the closing price; volumes
+    add up without their sign.
+    """
+    place = F.struct("event_time", "arrival_time", "partition", "offset", "topic")
+    prices = ("open", "high", "low", "close")
+    return ticks.groupBy(window_end("event_time", length_min).alias("window_end"), "symbol").agg(
+        F.min_by("open", place).alias("open"), F.max(F.greatest(*prices)).alias("high"),
+        F.min(F.least(*prices)).alias("low"), F.max_by("close", place).alias("close"),
+        to_double(F.sum(F.abs(exact(F.col("volume"))))).alias("volume"), F.count(F.lit(1)).alias("n"))
+
+
 def minute_panes(ticks: DataFrame, time_col: str = "event_time") -> DataFrame:
     """One-minute partial totals per symbol, for every pane and symbol with any row.
 

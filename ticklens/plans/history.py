@@ -162,6 +162,26 @@ def volume_leader_changes(spark: SparkSession, folder: str, length_min: int = L)
     return changes.select("window_end", "previous_symbol", "symbol", "cum_volume")
 
 
+def backtest_picks(spark: SparkSession, folder: str, length_min: int = L, slide_min: int = S) -> DataFrame:
+    """How the price of each picked symbol moved: rule, window_end, symbol, entry_price, exit_price, growth.
+
+    The rules are the winner by profit (``profit``) and the leader in cumulative
+    volume (``volume``).  Prices are mean closes of the pick's window and of the
+    next window that shares no tick with it; they are null where the symbol did
+    not trade.
+    """
+    picks = top_profit(spark, folder, length_min, slide_min).select(F.lit("profit").alias("rule"), "window_end", "symbol").unionByName(
+        volume_pick(spark, folder, length_min).select(F.lit("volume").alias("rule"), "window_end", "symbol"))
+    # one row per window and symbol, read for both prices
+    prices = materialize(moving_avg_close(spark, folder, length_min, slide_min).select("window_end", "symbol", "avg_close"))
+    entry = prices.withColumnRenamed("avg_close", "entry_price")
+    exit_ = prices.select(F.timestamp_micros(F.unix_micros("window_end") - F.lit(minutes(length_min))).alias("window_end"),
+                          "symbol", F.col("avg_close").alias("exit_price"))
+    return picks.join(entry, ["window_end", "symbol"], "left").join(exit_, ["window_end", "symbol"], "left").select(
+        "rule", "window_end", "symbol", "entry_price", "exit_price",
+        F.when(F.col("entry_price") != 0, F.col("exit_price") / F.col("entry_price")).alias("growth"))
+
+
 def quiet_symbols(spark: SparkSession, folder: str, length_min: int = L, slide_min: int = S) -> DataFrame:
     """Symbols with counted rows in the window ending W - slide but none in the window ending W.
 

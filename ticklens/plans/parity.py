@@ -28,6 +28,7 @@ from ticklens.functions import messages as M
 from ticklens.functions.exact import exact, to_double
 from ticklens.functions.timeutil import MICROS_PER_MINUTE, minutes
 from ticklens.operators import rankings, records as R
+from ticklens.plans import history as H
 from ticklens.session import materialize
 from ticklens.sources.tables import read_table, tick_messages
 
@@ -97,15 +98,13 @@ def _mean(total: str, n: str = "n"):
     return F.when(F.col(n) > 0, F.col(total) / F.col(n)).otherwise(F.lit(NAN))
 
 
-def parity_moving_avg_close(ticks: DataFrame, length_min: int = 10, slide_min: int = 5) -> DataFrame:
-    w = _price_windows(ticks, length_min, slide_min)
+def parity_moving_avg_close(w: DataFrame) -> DataFrame:
     return w.select(F.lit("moving_avg_close").alias("analysis"), F.timestamp_micros("_end").alias("window_end"),
                     F.lit(None).cast("int").alias("rank"), "symbol", _mean("s_close").alias("value"),
                     F.col("n").cast("long").alias("n"))
 
 
-def parity_top_profit(ticks: DataFrame, length_min: int = 10, slide_min: int = 5) -> DataFrame:
-    w = _price_windows(ticks, length_min, slide_min)
+def parity_top_profit(w: DataFrame) -> DataFrame:
     profits = w.select("_end", "symbol", (_mean("s_close") - _mean("s_open")).alias("value"), "n")
     # Spark orders NaN above every number, as the classic sort does.
     best = rankings.rank_within(profits, "_end", "value", k=1)
@@ -127,15 +126,17 @@ def parity_top_volume(ticks: DataFrame, length_min: int = 10, k: int = 4) -> Dat
 
 def live_parity_analysis(spark: SparkSession, folder: str, analysis: str | None = None) -> DataFrame:
     """One analysis by name, or all three in one long table (the default)."""
-    parts = {
-        "moving_avg_close": parity_moving_avg_close,
-        "top_profit": parity_top_profit,
-        "top_volume": parity_top_volume,
-    }
     names = [analysis] if analysis else list(ANALYSES)
     ticks = _job_clock(spark, folder)
+    # both price analyses read the same windows
+    prices = _price_windows(ticks, H.L, H.S) if {"moving_avg_close", "top_profit"} & set(names) else None
+    parts = {
+        "moving_avg_close": lambda: parity_moving_avg_close(prices),
+        "top_profit": lambda: parity_top_profit(prices),
+        "top_volume": lambda: parity_top_volume(ticks),
+    }
     out = None
     for name in names:
-        df = parts[name](ticks).select(*OUTPUT)
+        df = parts[name]().select(*OUTPUT)
         out = df if out is None else out.unionByName(df)
     return out

@@ -21,6 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 KAFKA_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
 
 
+# Tables of fewer scan splits than this (a few gigabytes) may be dealt anew.
+SMALL_SPLITS = 32
+
+
 def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
@@ -38,11 +42,11 @@ def spread_small_scan(spark: SparkSession, df: DataFrame) -> DataFrame:
 
     Message parsing is CPU-heavy per row.  A large table has far more splits
     than cores and is left alone; a small one (a few Parquet row groups) would
-    otherwise parse on a few cores only, so it is redistributed round-robin,
-    a cheap shuffle at that size.
+    otherwise parse on a few cores only, so it is redistributed round-robin.
+    At most ``SMALL_SPLITS`` splits are shuffled, on clusters of any size.
     """
     cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() < min(cores, SMALL_SPLITS):
         return df.repartition(cores)
     return df
 

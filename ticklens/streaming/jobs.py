@@ -170,11 +170,20 @@ def _watermarked(records: DataFrame, required, delay_min: int) -> DataFrame:
     return accepted_stream(records, required).withWatermark("event_time", _interval(delay_min))
 
 
+def _arriving(records: DataFrame, required, delay_min: int) -> DataFrame:
+    """Accepted ticks on the arrival clock, which rejected records move on too."""
+    marked = records.withWatermark("timestamp", _interval(delay_min))
+    return accepted_stream(marked, required, check_timestamp=False)
+
+
 def moving_avg_close_stream(records: DataFrame, length_min: int = 10, slide_min: int = 5,
                             delay_min: int = 1) -> DataFrame:
     """Q1 as a streaming DataFrame: window_end, symbol, avg_close, n (append mode)."""
-    acc = _watermarked(records, M.PRICE_REQUIRED, delay_min)
-    agg = acc.groupBy(F.window("event_time", _interval(length_min), _interval(slide_min)), "symbol").agg(
+    return _mean_closes(_watermarked(records, M.PRICE_REQUIRED, delay_min), "event_time", length_min, slide_min)
+
+
+def _mean_closes(acc: DataFrame, clock: str, length_min: int, slide_min: int) -> DataFrame:
+    agg = acc.groupBy(F.window(clock, _interval(length_min), _interval(slide_min)), "symbol").agg(
         F.count(F.lit(1)).alias("n"), F.sum(exact(F.col("close"))).alias("x_close"))
     return agg.select(F.col("window.end").alias("window_end"), "symbol",
                       mean_double(F.col("x_close"), F.col("n")).alias("avg_close"), "n")
@@ -195,8 +204,11 @@ def start_moving_avg_close(records: DataFrame, path: str, quarantine_path: str,
 def window_profit_stream(records: DataFrame, length_min: int = 10, slide_min: int = 5,
                          delay_min: int = 1) -> DataFrame:
     """Profit per closed window and symbol: window_end, symbol, profit and the exact ``_key``."""
-    acc = _watermarked(records, M.PRICE_REQUIRED, delay_min)
-    totals = acc.groupBy(F.window("event_time", _interval(length_min), _interval(slide_min)), "symbol").agg(
+    return _profits(_watermarked(records, M.PRICE_REQUIRED, delay_min), "event_time", length_min, slide_min)
+
+
+def _profits(acc: DataFrame, clock: str, length_min: int, slide_min: int) -> DataFrame:
+    totals = acc.groupBy(F.window(clock, _interval(length_min), _interval(slide_min)), "symbol").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(exact(F.col("close")) - exact(F.col("open"))).alias("x_diff"))
     return totals.select(F.col("window.end").alias("window_end"), "symbol",
@@ -218,14 +230,48 @@ def start_top_profit(records: DataFrame, path: str, quarantine_path: str, checkp
     each micro-batch then picks its windows' winners and overwrites the folder
     named after its batch id.
     """
+    return [
+        _start(window_profit_stream(records, length_min, slide_min, delay_min), "top_profit",
+               f"{checkpoint_root}/windows", trigger, batch_writer=_winners_writer(path), batch_watermark=True),
+        start_quarantine(records, quarantine_path, f"{checkpoint_root}/quarantine", M.PRICE_REQUIRED,
+                         trigger=trigger),
+    ]
+
+
+def _winners_writer(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         best_profits(batch).write.mode("overwrite").parquet(_batch_folder(path, batch_id))
 
+    return write
+
+
+def start_moving_avg_close_arrival(records: DataFrame, path: str, quarantine_path: str, checkpoint_root: str,
+                                   length_min: int = 10, slide_min: int = 5, delay_min: int = 0,
+                                   trigger: dict | None = None) -> list[StreamingQuery]:
+    """Live Q1 on the arrival clock: append each window once a record has arrived after its end.
+
+    A tick's own time plays no part, so none is late.  Where topic partitions
+    are read at different speeds, set ``delay_min`` to how far one may trail
+    the others; windows are then appended that much later.
+    """
+    out = _mean_closes(_arriving(records, M.PRICE_REQUIRED, delay_min), "arrival_time", length_min, slide_min)
     return [
-        _start(window_profit_stream(records, length_min, slide_min, delay_min), "top_profit",
-               f"{checkpoint_root}/windows", trigger, batch_writer=write, batch_watermark=True),
+        _start(out, "moving_avg_close_arrival", f"{checkpoint_root}/windows", trigger, path=path, batch_watermark=True),
         start_quarantine(records, quarantine_path, f"{checkpoint_root}/quarantine", M.PRICE_REQUIRED,
-                         trigger=trigger),
+                         check_timestamp=False, trigger=trigger),
+    ]
+
+
+def start_top_profit_arrival(records: DataFrame, path: str, quarantine_path: str, checkpoint_root: str,
+                             length_min: int = 10, slide_min: int = 5, delay_min: int = 0,
+                             trigger: dict | None = None) -> list[StreamingQuery]:
+    """Live Q2 on the arrival clock: one row per window, as :func:`start_moving_avg_close_arrival` closes them."""
+    out = _profits(_arriving(records, M.PRICE_REQUIRED, delay_min), "arrival_time", length_min, slide_min)
+    return [
+        _start(out, "top_profit_arrival", f"{checkpoint_root}/windows", trigger, batch_writer=_winners_writer(path),
+               batch_watermark=True),
+        start_quarantine(records, quarantine_path, f"{checkpoint_root}/quarantine", M.PRICE_REQUIRED,
+                         check_timestamp=False, trigger=trigger),
     ]
 
 
@@ -335,6 +381,25 @@ def start_top_volume(records: DataFrame, board_path: str, quarantine_path: str,
     ]
 
 
+def start_latest_prices(records: DataFrame, board_path: str, quarantine_path: str, checkpoint_root: str,
+                        trigger: dict | None = None) -> list[StreamingQuery]:
+    """Live price board: every trigger replaces the folder with the newest tick of each symbol.
+
+    Newest is by event time, then stream order, so late and repeated messages
+    never take a symbol back.  The state has one tick per symbol.
+    """
+    values = ["event_time", "arrival_time", "partition", "offset", "open", "high", "low", "close", "volume"]
+    newest = accepted_stream(records).groupBy("symbol").agg(F.max(F.struct(*values)).alias("tick"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.select("symbol", "tick.*").drop("partition", "offset").write.mode("overwrite").parquet(board_path)
+
+    return [
+        _start(newest, "latest_prices", f"{checkpoint_root}/ticks", trigger, mode="complete", batch_writer=write),
+        start_quarantine(records, quarantine_path, f"{checkpoint_root}/quarantine", trigger=trigger),
+    ]
+
+
 def _fs(spark, path: str):
     hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hpath, hpath.getFileSystem(spark._jsc.hadoopConfiguration())
