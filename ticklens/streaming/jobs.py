@@ -25,9 +25,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ticklens.functions import messages as M
 from ticklens.functions.exact import exact, exact_mean_key, mean_double, to_double
-from ticklens.functions.timeutil import MICROS_PER_MINUTE, utc_date
+from ticklens.functions.timeutil import MICROS_PER_MINUTE, bucket_end, utc_date
 from ticklens.operators import records as R
 from ticklens.operators import rankings
+from ticklens.operators.windows import as_doubles, rollup_panes
 
 MINUTE_TRIGGER = {"processingTime": "1 minute"}
 TEN_MINUTE_TRIGGER = {"processingTime": "10 minutes"}
@@ -318,30 +319,52 @@ def start_window_top_volume(records: DataFrame, path: str, checkpoint: str, k: i
                   trigger, batch_writer=write, batch_watermark=True)
 
 
-def pane_rollup_stream(records: DataFrame, length_min: int = 10, slide_min: int = 5, delay_min: int = 1) -> DataFrame:
-    """Sliding-window price totals built from closed one-minute panes (two chained aggregations).
+def start_pane_rollup(records: DataFrame, path: str, checkpoint: str, length_min: int = 10, slide_min: int = 5,
+                      delay_min: int = 1, trigger: dict | None = None) -> StreamingQuery:
+    """Append closed sliding-window totals assembled from one-minute panes to ``path/windows``.
 
-    With two stateful operators Spark drops late ticks by the previous batch's
-    watermark, so a tick whose pane closes in the very batch it arrives in
-    still counts; :func:`ticklens.plans.live.stream_pane_rollup` states the
-    rule with the batch's own watermark.
+    A tick counts if its pane ends after the watermark of its own batch.  Two
+    chained window aggregations would use the watermark of the batch before, so
+    each batch keeps the panes of open windows in a snapshot next to the output
+    (``_panes``, with the largest event time seen) and rolls up the windows that
+    its ticks close.  The snapshot holds at most one window length of panes.
     """
-    acc = _watermarked(records, M.PRICE_REQUIRED, delay_min)
-    panes = acc.groupBy(F.window("event_time", "1 minute").alias("pane"), "symbol").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(exact(F.col("open"))).alias("x_open"),
-        F.sum(exact(F.col("close"))).alias("x_close"))
-    win = F.window(F.window_time("pane"), _interval(length_min), _interval(slide_min))
-    totals = panes.groupBy(win.alias("window"), "symbol").agg(
-        F.sum("n").alias("n"), F.sum("x_open").alias("x_open"), F.sum("x_close").alias("x_close"))
-    return totals.select(F.col("window.end").alias("window_end"), "symbol", F.col("n").cast("long").alias("n"),
-                         to_double(F.col("x_open")).alias("sum_open"), to_double(F.col("x_close")).alias("sum_close"))
+    windows_path, panes_path = f"{path.rstrip('/')}/windows", f"{path.rstrip('/')}/_panes"
+    ticks = accepted_stream(records, M.PRICE_REQUIRED).select(
+        "symbol", "event_time", exact(F.col("open")).alias("x_open"), exact(F.col("close")).alias("x_close"))
+    delay, span = delay_min * MICROS_PER_MINUTE, length_min * MICROS_PER_MINUTE
+    sums = [F.sum(c).cast(t).alias(c) for c, t in (("n", "long"), ("x_open", "decimal(38,8)"), ("x_close", "decimal(38,8)"))]
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        before = _latest_before(batch.sparkSession, panes_path, batch_id)
+        seen = before.agg(F.max("max_event")).first()[0] if before is not None else None
+        end = bucket_end(F.col("event_time"), MICROS_PER_MINUTE)
+        counted = batch if seen is None else batch.where(F.unix_micros(end) > seen - delay)
+        panes = counted.select(end.alias("pane_end"), "symbol", F.lit(1).alias("n"), "x_open", "x_close")
+        if before is not None:
+            panes = panes.unionByName(before.drop("max_event").where("symbol is not null"))
+        panes = panes.groupBy("pane_end", "symbol").agg(*sums).persist()
+        try:
+            newest = max((t for t in (seen, batch.agg(F.max(F.unix_micros("event_time"))).first()[0]) if t is not None), default=None)
+            if newest is None:
+                return
+            closes = F.unix_micros("window_end")
+            totals = rollup_panes(panes, length_min, slide_min).where(closes <= newest - delay)
+            if seen is not None:
+                totals = totals.where(closes > seen - delay)
+            as_doubles(totals, {"x_open": "sum_open", "x_close": "sum_close"}).select(
+                "window_end", "symbol", F.col("n").cast("long").alias("n"), "sum_open", "sum_close").write.mode("overwrite").parquet(
+                _batch_folder(windows_path, batch_id))
+            # a row without symbol carries the clock when no pane is left
+            clock = batch.sparkSession.range(1).select(F.lit(newest).cast("long").alias("max_event"))
+            open_ = panes.where(F.unix_micros("pane_end") > newest - delay - span)
+            clock.unionByName(open_, allowMissingColumns=True).write.mode("overwrite").parquet(_batch_folder(panes_path, batch_id))
+        finally:
+            panes.unpersist()
+            batch.unpersist()
 
-def start_pane_rollup(records: DataFrame, path: str, checkpoint: str, length_min: int = 10, slide_min: int = 5,
-                      delay_min: int = 1, trigger: dict | None = None) -> StreamingQuery:
-    """Append closed sliding-window totals assembled from one-minute panes."""
-    return _start(pane_rollup_stream(records, length_min, slide_min, delay_min), "pane_rollup", checkpoint,
-                  trigger, path=path)
+    return _start(ticks, "pane_rollup", checkpoint, trigger, batch_writer=write)
 
 
 # ------------------------------------------------------------------ leaderboards and foreachBatch jobs
@@ -408,8 +431,12 @@ def _fs(spark, path: str):
 def _latest_folder_before(spark, path: str, batch_id: int) -> str | None:
     """The ``batch_id=N`` folder under ``path`` with the largest N below ``batch_id``.
 
-    Found from the directory listing, so only that one snapshot is read.
+    That is nearly always the folder of the batch before; the directory is
+    listed only if that batch wrote none.
     """
+    hpath, fs = _fs(spark, _batch_folder(path, batch_id - 1))
+    if fs.exists(hpath):
+        return _batch_folder(path, batch_id - 1)
     hpath, fs = _fs(spark, path)
     if not fs.exists(hpath):
         return None
