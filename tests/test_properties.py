@@ -81,3 +81,12 @@ def test_means_are_rounded_once(spark):
     df = spark.createDataFrame(rows, "total decimal(38,8), n long")
     for r in df.select("total", "n", mean_double(F.col("total"), F.col("n")).alias("mean")).collect():
         assert r.mean == float(Fraction(r.total) / r.n), (r.total, r.n)
+
+
+def test_huge_prices_count_and_win(spark):
+    rows = [("A", 1.0, 1e21), ("A", 1.0, 3e21), ("B", 1.0, 2.0), ("C", 5e20, 1.0)]
+    ticks = spark.createDataFrame([(s, dt.datetime(2024, 1, 1), o, c) for s, o, c in rows],
+                                  "symbol string, event_time timestamp, open double, close double")
+    means = {r.symbol: r.avg_close for r in history.moving_avg_close_of(ticks).collect()}
+    assert means == {"A": 2e21, "B": 2.0, "C": 1.0}
+    assert {(r.symbol, r.profit) for r in history.top_profit_of(ticks).collect()} == {("A", 2e21)}

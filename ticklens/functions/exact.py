@@ -1,10 +1,10 @@
 """Exact arithmetic for prices and volumes.
 
 Prices carry at most 8 decimals, so a tick value is represented exactly as
-``decimal(28,8)``.  Sums are taken over that type (Spark widens the buffer to
+``decimal(36,8)``.  Sums are taken over that type (Spark widens the buffer to
 ``decimal(38,8)``), which makes totals independent of row order and
 partitioning, unlike floating-point sums.  Values whose magnitude reaches
-1e20 do not fit and become null.
+1e28 do not fit and become null.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-TICK_DECIMAL = DecimalType(28, 8)
+TICK_DECIMAL = DecimalType(36, 8)
 # Scale used when two exact means are compared (ranking ties).
 MEAN_DECIMAL = DecimalType(38, 18)
 
@@ -34,7 +34,10 @@ def to_double(c: Column) -> Column:
 
 
 def exact_mean_key(total: Column, n: Column) -> Column:
-    """Exact mean as a high-scale decimal, for ordering and tie detection."""
+    """Exact mean as a high-scale decimal, to tell means apart that round to the same double.
+
+    Null for totals of 1e20 and more: order by the rounded mean first.
+    """
     return total.try_cast(MEAN_DECIMAL) / n.cast("decimal(20,0)")
 
 

@@ -52,7 +52,7 @@ NUMBER_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # Event time text, read as UTC.
 TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
-# Prices and volumes must fit decimal(28,8).
+# Larger prices and volumes are taken for faults of the sender.
 MAX_MAGNITUDE = 1e20
 
 

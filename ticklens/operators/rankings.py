@@ -14,27 +14,29 @@ from pyspark.sql import functions as F
 from ticklens.session import materialize
 
 
-def rank_within(df: DataFrame, group: str, key: str, k: int | None = None, tie: str = "symbol") -> DataFrame:
-    """Add ``rank`` (1, 2, ... without gaps) within ``group`` by ``key`` descending.
+def rank_within(df: DataFrame, group: str, key: str | list[str], k: int | None = None, tie: str = "symbol") -> DataFrame:
+    """Add ``rank`` (1, 2, ... without gaps) within ``group`` by ``key`` (one or more columns) descending.
 
     With ``k`` only ranks 1..k are kept; Spark then plans a partial
     ``WindowGroupLimit`` before the shuffle, so each map task ships at most k
     rows per group.
     """
-    w = Window.partitionBy(group).orderBy(F.col(key).desc(), F.col(tie).asc())
+    keys = [key] if isinstance(key, str) else key
+    w = Window.partitionBy(group).orderBy(*[F.col(c).desc() for c in keys], F.col(tie).asc())
     out = df.withColumn("rank", F.row_number().over(w))
     if k is not None:
         out = out.where(F.col("rank") <= k)
     return out
 
 
-def best_per_group(df: DataFrame, group: str, key: str, carry: list[str], tie: str = "symbol") -> DataFrame:
-    """The row with the largest ``key`` per ``group`` (ties to the smaller ``tie``).
+def best_per_group(df: DataFrame, group: str, key: str | list[str], carry: list[str], tie: str = "symbol") -> DataFrame:
+    """The row with the largest ``key`` (one or more columns) per ``group`` (ties to the smaller ``tie``).
 
     An aggregate of ``min(struct(-key, tie, ...))``: each task reduces its rows
     to one per group before the shuffle, which a window function would not do.
     """
-    best = F.min(F.struct((-F.col(key)).alias("_k"), F.col(tie).alias("_t"), *[F.col(c).alias(c) for c in carry]))
+    keys = [key] if isinstance(key, str) else key
+    best = F.min(F.struct(*[(-F.col(c)).alias(f"_k{i}") for i, c in enumerate(keys)], F.col(tie).alias("_t"), *[F.col(c).alias(c) for c in carry]))
     out = df.groupBy(group).agg(best.alias("_best"))
     return out.select(group, F.col("_best._t").alias(tie), *[F.col(f"_best.{c}").alias(c) for c in carry])
 

@@ -128,7 +128,7 @@ def minute_panes(ticks: DataFrame, time_col: str = "event_time") -> DataFrame:
     """
     price_ok = is_finite(F.col("open")) & is_finite(F.col("close"))
     vol_ok = is_finite(F.col("volume"))
-    zero = F.lit(0).cast("decimal(28,8)")
+    zero = F.lit(0).cast("decimal(36,8)")
     rows = ticks.where(F.col("symbol").isNotNull()).select(
         bucket_end(F.col(time_col), MICROS_PER_MINUTE).alias("pane_end"),
         "symbol",

@@ -47,7 +47,7 @@ def window_profit_of(ticks: DataFrame, length_min: int = L, slide_min: int = S,
 def top_profit_of(ticks: DataFrame, length_min: int = L, slide_min: int = S,
                   time_col: str = "event_time", offset_min: int = 0) -> DataFrame:
     profits = window_profit_of(ticks, length_min, slide_min, time_col, offset_min)
-    return rankings.best_per_group(profits, "window_end", "_key", ["profit"]).select("window_end", "symbol", "profit")
+    return rankings.best_per_group(profits, "window_end", ["profit", "_key"], ["profit"]).select("window_end", "symbol", "profit")
 
 
 def running_volume_of(ticks: DataFrame, length_min: int = L, time_col: str = "event_time",
@@ -96,7 +96,7 @@ def top_profit(spark: SparkSession, folder: str, length_min: int = L, slide_min:
 def profit_ranking(spark: SparkSession, folder: str, length_min: int = L, slide_min: int = S) -> DataFrame:
     """All symbols of each window ranked by profit: window_end, rank, symbol, profit."""
     profits = window_profit_of(price_ticks(spark, folder), length_min, slide_min)
-    ranked = rankings.rank_within(profits, "window_end", "_key")
+    ranked = rankings.rank_within(profits, "window_end", ["profit", "_key"])
     return ranked.select("window_end", "rank", "symbol", "profit")
 
 

@@ -219,7 +219,7 @@ def _profits(acc: DataFrame, clock: str, length_min: int, slide_min: int) -> Dat
 
 def best_profits(closed: DataFrame) -> DataFrame:
     """The most profitable symbol of each window in a batch of closed windows."""
-    return rankings.best_per_group(closed, "window_end", "_key", ["profit"]).select("window_end", "symbol", "profit")
+    return rankings.best_per_group(closed, "window_end", ["profit", "_key"], ["profit"]).select("window_end", "symbol", "profit")
 
 
 def start_top_profit(records: DataFrame, path: str, quarantine_path: str, checkpoint_root: str,
