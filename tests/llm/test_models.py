@@ -35,6 +35,13 @@ def test_packing_is_whole_and_gapless(spark, tokenizer):
         assert (own.offset == own.length.cumsum() - own.length).all() and own.length.sum() <= 256
 
 
+def test_packing_keeps_documents_without_id(spark, tokenizer):
+    docs = spark.createDataFrame([(None, "one two"), (2**60 + 1, "one"), (None, "word " * 40)], "doc_id long, text string")
+    rows = packing.pack_documents(docs.coalesce(1), tokenizer, length=16).collect()
+    assert {r.doc_id for r in rows} == {None, 2**60 + 1}
+    assert sum(r.doc_id is None for r in rows) > 2 and sum(r.doc_id is not None for r in rows) == 1
+
+
 def test_best_fit_fills_bins():
     bins, offsets, used = packing.best_fit(np.array([5, 5, 4, 3, 2, 1]), 10)
     assert sorted(used) == [10, 10] and len(offsets) == len(bins) == 6

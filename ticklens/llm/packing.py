@@ -74,11 +74,12 @@ def pack_pieces(batches: Iterable[pa.RecordBatch], tokenizer: str, length: int,
 
     def packed() -> pa.RecordBatch:
         nonlocal number
-        columns = [np.concatenate(c) for c in zip(*waiting)]
-        bins, offsets, used = best_fit(columns[3], length)
+        doc_ids, *columns = zip(*waiting)
+        columns = [np.concatenate(c) for c in columns]
+        bins, offsets, used = best_fit(columns[2], length)
         number += len(used)
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in (*columns, bins + number - len(used), offsets)],
-                                          schema=_PIECES_ARROW)
+        return pa.RecordBatch.from_arrays(
+            [pa.concat_arrays(doc_ids), *map(pa.array, (*columns, bins + number - len(used), offsets))], schema=_PIECES_ARROW)
 
     for batch in text_slices(batches):
         ids, first = encoder.encode(batch["text"])
@@ -92,7 +93,8 @@ def pack_pieces(batches: Iterable[pa.RecordBatch], tokenizer: str, length: int,
         at = np.repeat(first[:-1], n_pieces) + start
         raw = memoryview(ids).cast("B")
         crc = np.array([zlib.crc32(raw[4 * a:4 * (a + n)]) for a, n in zip(at.tolist(), sizes.tolist())], np.int64)
-        doc_ids = np.repeat(batch["doc_id"].to_numpy(zero_copy_only=False), n_pieces)
+        # taken in Arrow: numpy would turn ids into floats as soon as one is null
+        doc_ids = batch["doc_id"].cast(pa.int64()).take(pa.array(np.repeat(np.arange(len(counts)), n_pieces)))
         waiting.append((doc_ids, piece.astype(np.int32), start, sizes, crc))
         n_waiting += len(piece)
         if n_waiting >= group:
