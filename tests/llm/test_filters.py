@@ -1,13 +1,14 @@
 """Operators that find copies, near copies, repeated passages and benchmark leaks, against brute force."""
 
 import hashlib
+import random
 import re
 
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import documents, lower, odd_texts, words
+from tests.llm.corpus import documents, lower, odd_texts, sentence, words
 from ticklens.llm import components, decontamination, exact_dedup, line_dedup, passage_dedup, simhash
 
 
@@ -55,6 +56,15 @@ def test_exact_dedup_keeps_columns_and_takes_no_rows(spark):
     assert exact_dedup.drop_copies(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("drop", [exact_dedup.drop_copies, simhash.drop_near_duplicates])
+def test_one_row_of_each_text_stays_whatever_its_id(spark, drop):
+    a, b, c, d = (sentence(random.Random(seed), 80) for seed in range(4))
+    rows = [(1, a), (1, b), (2, a), (3, c), (3, c), (None, c), (None, d), (None, d)]
+    left = drop(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text for r in left) == sorted([a, b, c, d])
+    assert {r.text: r.doc_id for r in left} == {a: 2 if drop is exact_dedup.drop_copies else 1, b: 1, c: 3, d: None}
+
+
 def test_directory_splits_only_overfull_buckets(spark):
     import numpy as np
 

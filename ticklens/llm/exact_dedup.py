@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklens.llm.tables import filtered, written
+from ticklens.llm.tables import filtered, one_row_each, row_key, written
 
 BUCKET_TEXTS = 100_000
 DEPTH = 16
@@ -65,13 +65,18 @@ def copy_groups(docs: DataFrame, bucket_texts: int = BUCKET_TEXTS, key=F.xxhash6
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """One document of every group of equal texts, with its own columns.
+    """One row of every group of equal texts, with its own columns.
 
-    Rows that share a doc_id are one document: they stay or go together.
-    Documents without id stay.
+    It is a row with the largest doc_id of the group; one without id stays only
+    if no row of the group has one.  Rows that share a doc_id but not the text
+    are judged apart.
     """
-    return filtered(docs, lambda rows: rows.join(
-        copy_groups(rows).where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti"))
+    def keep(rows: DataFrame) -> DataFrame:
+        kept = index_texts(rows).select(row_key(F.col("keep_id"), F.col("text_sha256")).alias("row_key"))
+        text_sha256 = F.sha2(F.coalesce("text", F.lit("")), 256)
+        return one_row_each(rows.withColumn("row_key", row_key(F.col("doc_id"), text_sha256)), kept)
+
+    return filtered(docs, keep)
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklens.llm.components import connected_components
-from ticklens.llm.tables import filtered, written
+from ticklens.llm.tables import filtered, one_row_each, row_key, written
 from ticklens.llm.words import SPACES, joined_words, ragged, split_words, text_slices, whole_groups
 
 SHINGLE = 4
@@ -52,8 +52,8 @@ def fingerprints(texts: pa.Array, shingle: int = SHINGLE) -> np.ndarray:
 
 def fingerprint_batches(batches: Iterable[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(fingerprints(batch["text"], shingle).view(np.int64))],
-                                         ["doc_id", "bits"])
+        bits = pa.array(fingerprints(batch["text"], shingle).view(np.int64))
+        yield batch.drop_columns(["text"]).append_column("bits", bits)
 
 
 def file_segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,6 +111,18 @@ def compare_groups(batches: Iterable[pa.RecordBatch], max_bits: int) -> Iterator
         yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
 
+def linked_fingerprints(docs: DataFrame, shingle: int, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """``docs`` with ``bits``, the fingerprint, in place of ``text``; and the ``component`` of all ``bits`` linked to others."""
+    if not 0 <= max_bits < 2 * len(SEGMENTS):
+        raise ValueError("max_bits must be from 0 to 5")
+    schema = docs.drop("text").withColumn("bits", F.lit(0).cast("long")).schema
+    marked = written(docs.mapInArrow(partial(fingerprint_batches, shingle=shingle), schema), "fingerprints")
+    filed = marked.select("bits").distinct().mapInArrow(file_segments, "key long, bits long, own boolean")
+    links = filed.repartition("key").sortWithinPartitions("key").mapInArrow(
+        partial(compare_groups, max_bits=max_bits), "a long, b long")
+    return marked, connected_components(links).withColumnRenamed("node", "bits")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
     """Per document ``doc_id, fingerprint, component_id``.
 
@@ -118,16 +130,8 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, max_bits: int
     (up to 5) bits; ``component_id`` is the smallest doc_id reachable.  Null and
     empty texts have fingerprint zero and are linked like any other.
     """
-    if not 0 <= max_bits < 2 * len(SEGMENTS):
-        raise ValueError("max_bits must be from 0 to 5")
-    marked = written(docs.select("doc_id", "text").mapInArrow(partial(fingerprint_batches, shingle=shingle),
-                                                              "doc_id long, bits long"), "fingerprints")
-    classes = marked.groupBy("bits").agg(F.min("doc_id").alias("first_id"))
-    filed = classes.select("bits").mapInArrow(file_segments, "key long, bits long, own boolean")
-    links = filed.repartition("key").sortWithinPartitions("key").mapInArrow(
-        partial(compare_groups, max_bits=max_bits), "a long, b long")
-    linked = connected_components(links)
-    named = classes.join(linked, classes.bits == linked.node, "left").select(
+    marked, linked = linked_fingerprints(docs.select("doc_id", "text"), shingle, max_bits)
+    named = marked.groupBy("bits").agg(F.min("doc_id").alias("first_id")).join(linked, "bits", "left").select(
         "bits", "first_id", F.coalesce("component", "bits").alias("component"))
     least = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     return marked.join(named.join(least, "component").select("bits", "component_id"), "bits").select(
@@ -135,13 +139,21 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, max_bits: int
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
-    """The document with the smallest id of every group of near-duplicates, with its own columns.
+    """One row of every group of near-duplicates, with its own columns.
 
-    Rows that share a doc_id are one document: they stay or go together.
-    Documents without id stay.
+    It is a row with the smallest doc_id of the group; one without id stays only
+    if no row of the group has one.  Rows that share a doc_id but not the text
+    are judged apart.
     """
-    return filtered(docs, lambda rows: rows.join(
-        near_duplicate_groups(rows, shingle, max_bits).where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti"))
+    def keep(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("row_key", row_key(F.col("doc_id"), F.sha2(F.coalesce("text", F.lit("")), 256)))
+        marked, linked = linked_fingerprints(rows.select("doc_id", "text", "row_key"), shingle, max_bits)
+        first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first")
+        kept = marked.groupBy("bits").agg(first).join(linked, "bits", "left").groupBy(
+            F.coalesce("component", "bits")).agg(F.min("first").alias("first")).select("first.row_key")
+        return one_row_each(rows, kept)
+
+    return filtered(docs, keep)
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from ticklens.session import new_work_path
 
@@ -24,3 +25,17 @@ def filtered(docs: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFra
     """
     plain = [c if c in ("doc_id", "text") else f"column_{i}" for i, c in enumerate(docs.columns)]
     return keep(docs.toDF(*plain)).select(plain).toDF(*docs.columns)
+
+
+def row_key(doc_id: Column, text_sha256: Column) -> Column:
+    """One string for an id, which may be null, and a text."""
+    return F.concat(text_sha256, F.coalesce(doc_id.cast("string"), F.lit("")))
+
+
+def one_row_each(rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """One of the ``rows`` for every ``row_key`` in ``kept``.
+
+    Tasks drop their own repeats before the shuffle, so a row ingested any
+    number of times makes no large group.
+    """
+    return rows.dropDuplicates(["row_key"]).join(kept, "row_key", "left_semi")
