@@ -96,3 +96,12 @@ def test_toxicity_learns_unknown_words_and_leaves_clean_texts(spark):
     assert all((scores[i] >= toxicity.THRESHOLD) == (i % 4 == 0) for i in range(240))
     assert scores[240] == scores[241] < toxicity.THRESHOLD < scores[242]
     assert toxicity.drop_toxic(docs, labels.limit(0)).columns == docs.columns
+
+
+def test_toxicity_learns_words_that_begin_like_clean_ones(spark):
+    rng = random.Random(5)
+    # made-up words: all begin alike, and only the ending tells the insult, which one in thirty clean texts quotes
+    texts = [f"{sentence(rng, 40)} verlich{'zorg' if i % 4 == 0 or i % 30 == 1 else rng.choice(['ung', 'keit', 'heit'])}" for i in range(480)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(480)], "doc_id long, toxic int")
+    scores = {r.doc_id: r.s for r in toxicity.with_scores(documents(spark, texts), labels, "s").collect()}
+    assert all((scores[i] >= toxicity.THRESHOLD) == texts[i].endswith("zorg") for i in range(480))

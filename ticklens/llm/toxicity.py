@@ -4,7 +4,8 @@ Many small voters look at a text: does it have a known insult, a word stem that
 labelled toxic texts have and clean ones lack, or a pattern such as shouting?
 A generative label model estimates how often each voter fires on toxic and on
 clean texts and how much voters repeat each other, and turns the votes into
-probabilities.  A logistic regression trained on those scores every document.
+probabilities.  A logistic regression trained on those scores every document by
+its votes and by how often each of its words occurs.
 """
 
 from __future__ import annotations
@@ -25,18 +26,33 @@ from ticklens.llm.words import PUNCTUATION, Words, split_words, text_bytes, text
 #: Common English insults, voters that need no labels.
 INSULTS = ("idiot", "idiots", "moron", "morons", "loser", "losers", "scum", "stupid", "worthless", "pathetic",
            "disgusting", "trash", "clown", "clowns", "dumb", "imbecile", "bastard", "bitch", "asshole", "retard")
-STEM_BYTES = (4, 6)
+#: Lengths of the stems that may vote; the last is longer than most words, so whole words vote too.
+STEM_BYTES = (4, 6, 8, 12, 255)
 MAX_LABELLED = 20_000
-MAX_STEMS = 200
+MAX_STEMS = 400
+#: Least share of toxic texts among those with a stem that votes.
+PURITY = 0.8
 #: Least log-likelihood gain, in nats, of a stem that votes.
-EVIDENCE = 14.0
+EVIDENCE = 8.0
+#: Log-odds that a label adds to the votes, for either class.
+LABEL_EVIDENCE = 6.0
+#: Words count by their hash, in so many columns of the linear classifier.
+WORD_COLUMNS = 1 << 14
 THRESHOLD = 0.3
 FOLDS = 4
 
 
 class Model(NamedTuple):
     stems: np.ndarray  # sorted hashes of the stems that vote
-    weights: np.ndarray  # one per voter: stems, insults, patterns; then the number of votes and the constant
+    weights: np.ndarray  # one per voter: stems, insults, patterns; then the number of votes and the constant; then hashed words
+
+
+class Counts(NamedTuple):
+    """How often the words of each text occur: one entry per text and word column."""
+
+    row: np.ndarray
+    column: np.ndarray
+    value: np.ndarray
 
 
 def stem_hashes(words: Words, size: int) -> np.ndarray:
@@ -76,13 +92,21 @@ def count_stems(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array(np.bincount(place, minlength=len(stems)))], ["stem", "toxic", "all"])
 
 
+def word_counts(texts: pa.Array) -> Counts:
+    """Hashed words of every text, weighted by the logarithm of how often they occur."""
+    words = split_words(texts, PUNCTUATION, lower=True)
+    column = (word_hashes(words) % np.uint64(WORD_COLUMNS)).astype(np.int64)
+    places, n = np.unique(words.document() * WORD_COLUMNS + column, return_counts=True)
+    return Counts(places // WORD_COLUMNS, places % WORD_COLUMNS, np.log1p(n).astype(np.float32))
+
+
 def votes(texts: pa.Array, stems: np.ndarray) -> np.ndarray:
     """Which voters fire: a column for each stem, then for each insult, then for each pattern."""
     words = split_words(texts, PUNCTUATION, lower=True)
     document = words.document()
     insults = word_hashes(split_words(pa.array(INSULTS)))
     out = np.zeros((len(texts), len(stems) + len(INSULTS) + 2), bool)
-    for known, hashes, shift in ((stems, stem_hashes(words, STEM_BYTES[0]), 0), (stems, stem_hashes(words, STEM_BYTES[1]), 0),
+    for known, hashes, shift in (*((stems, stem_hashes(words, size), 0) for size in STEM_BYTES),
                                  (np.sort(insults), word_hashes(words), len(stems))):
         if len(known):
             place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
@@ -99,15 +123,18 @@ def votes(texts: pa.Array, stems: np.ndarray) -> np.ndarray:
 
 def vote_batches(batches: Iterable[pa.RecordBatch], stems: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
-        packed = np.packbits(votes(batch["text"], stems), axis=1)
-        yield pa.RecordBatch.from_arrays([batch["toxic"], pa.array([row.tobytes() for row in packed], pa.binary())],
-                                         ["toxic", "votes"])
+        packed, words = np.packbits(votes(batch["text"], stems), axis=1), word_counts(batch["text"])
+        cuts = np.searchsorted(words.row, np.arange(1, batch.num_rows))
+        yield pa.RecordBatch.from_arrays(
+            [batch["toxic"], *(pa.array([row.tobytes() for row in rows], pa.binary()) for rows in (
+                packed, np.split(words.column.astype("<u2"), cuts), np.split(words.value.astype("<f4"), cuts)))],
+            ["toxic", "votes", "columns", "values"])
 
 
 def posterior_labels(fired: np.ndarray, labels: np.ndarray, rounds: int = 10) -> np.ndarray:
     """Probability that each text is toxic, by expectation maximisation over the voters.
 
-    ``labels`` start the estimate.  Voters that fire together within a class
+    ``labels`` start the estimate and vote like the others, for either class.  Voters that fire together within a class
     share their weight, so copies of a voter count as one; the strongest vote
     always counts in full.  A voter that does
     not fire abstains: it knows one language or topic and says nothing of others.
@@ -122,7 +149,7 @@ def posterior_labels(fired: np.ndarray, labels: np.ndarray, rounds: int = 10) ->
         spread = np.sqrt((rest**2).sum(axis=0)) + 1e-9
         share = 1 / np.maximum(1, np.clip(rest.T @ rest / np.outer(spread, spread), 0, 1).sum(axis=0))
         evidence = np.log(on_toxic / on_clean)
-        log_odds = np.log(prior / (1 - prior)) + np.maximum(fired @ (share * evidence), (fired * evidence).max(axis=1))
+        log_odds = np.log(prior / (1 - prior)) + LABEL_EVIDENCE * (2 * labels - 1) + np.maximum(fired @ (share * evidence), (fired * evidence).max(axis=1))
         y = 1 / (1 + np.exp(-np.clip(log_odds, -30, 30)))
     return y
 
@@ -131,14 +158,41 @@ def features(fired: np.ndarray) -> np.ndarray:
     return np.column_stack([fired, np.log1p(fired[:, :-2].sum(axis=1)), np.ones(len(fired))]).astype(float)
 
 
-def fit_line(x: np.ndarray, y: np.ndarray, penalty: float = 0.3, rounds: int = 15) -> np.ndarray:
-    """Logistic regression on probabilities ``y`` by Newton's method; the last column is not penalised."""
-    w, ridge = np.zeros(x.shape[1]), np.full(x.shape[1], penalty)
-    ridge[-1] = 1e-3
+def line(x: np.ndarray, words: Counts, w: np.ndarray) -> np.ndarray:
+    """The linear classifier's value for every text."""
+    return x @ w[:x.shape[1]] + np.bincount(words.row, words.value * w[x.shape[1] + words.column], len(x))
+
+
+def fit_line(x: np.ndarray, words: Counts, y: np.ndarray, penalty: float = 0.3, word_penalty: float = 3.0,
+             rounds: int = 15) -> np.ndarray:
+    """Logistic regression on probabilities ``y`` by Newton's method, each step solved by conjugate gradients.
+
+    The last column of ``x`` is not penalised.
+    """
+    ridge = np.concatenate([np.full(x.shape[1], penalty), np.full(WORD_COLUMNS, word_penalty)])
+    ridge[x.shape[1] - 1] = 1e-3
+
+    def back(r: np.ndarray) -> np.ndarray:
+        return np.concatenate([r @ x, np.bincount(words.column, words.value * r[words.row], WORD_COLUMNS)])
+
+    w = np.zeros(len(ridge))
     for _ in range(rounds):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(ridge), x.T @ (y - p) - ridge * w)
+        p = 1 / (1 + np.exp(-np.clip(line(x, words, w), -30, 30)))
+        slope = p * (1 - p)
+        left = back(y - p) - ridge * w
+        step, along, size = np.zeros(len(w)), left, left @ left
+        enough = max(1e-2 * size, 1e-8)
+        for _ in range(100):
+            if size < enough:
+                break
+            curved = back(slope * line(x, words, along)) + ridge * along
+            length = size / (along @ curved)
+            step, left = step + length * along, left - length * curved
+            size, before = left @ left, size
+            along = left + size / before * along
         w += np.clip(step, -5, 5)
+        if np.abs(step).max() < 1e-2:
+            break
     return w
 
 
@@ -158,29 +212,31 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED)
     rate = ((total[0] or 0) + 1) / (total[1] + 10)
     share = (F.col("toxic") + 0.1) / (F.col("all") + 0.2)
     gain = F.col("toxic") * F.log(share / rate) + (F.col("all") - F.col("toxic")) * F.log((1 - share) / (1 - rate))
-    found = counts.where((share > 0.95) & (gain > EVIDENCE)).orderBy(F.desc(gain), "stem").limit(MAX_STEMS).select("stem").toPandas()
+    found = counts.where((share > PURITY) & (gain > EVIDENCE)).orderBy(F.desc(gain), "stem").limit(MAX_STEMS).select("stem").toPandas()
     stems = np.sort(found["stem"].to_numpy(np.int64).view(np.uint64))
-    rows = sample.mapInArrow(partial(vote_batches, stems=stems), "toxic int, votes binary").toPandas()
+    rows = sample.mapInArrow(partial(vote_batches, stems=stems), "toxic int, votes binary, columns binary, values binary").toPandas()
     width = len(stems) + len(INSULTS) + 2
     fired = np.array([np.unpackbits(np.frombuffer(v, np.uint8))[:width] for v in rows["votes"]], bool).reshape(-1, width)
+    words = Counts(np.repeat(np.arange(len(rows)), [len(c) // 2 for c in rows["columns"]]),
+                   np.frombuffer(b"".join(rows["columns"]), "<u2").astype(np.int64), np.frombuffer(b"".join(rows["values"]), "<f4"))
     # made-up examples, one per insult and one clean, so that insults never seen still count
     prior = np.zeros((len(INSULTS) + 1, width), bool)
     prior[np.arange(len(INSULTS)), len(stems) + np.arange(len(INSULTS))] = True
     fired = np.concatenate([fired, prior, np.zeros((5 * len(INSULTS), width), bool)])
     known = np.concatenate([rows["toxic"].to_numpy(float), np.ones(len(INSULTS)), np.zeros(5 * len(INSULTS) + 1)])
-    return Model(stems, fit_line(features(fired), posterior_labels(fired.astype(float), known)))
+    return Model(stems, fit_line(features(fired), words, posterior_labels(fired.astype(float), known)))
 
 
 def score_batches(batches: Iterable[pa.RecordBatch], model: Model, name: str) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
-        line = features(votes(batch["text"], model.stems)) @ model.weights
-        yield batch.append_column(pa.field(name, pa.float64()), pa.array(1 / (1 + np.exp(-np.clip(line, -30, 30)))))
+        value = line(features(votes(batch["text"], model.stems)), word_counts(batch["text"]), model.weights)
+        yield batch.append_column(pa.field(name, pa.float64()), pa.array(1 / (1 + np.exp(-np.clip(value, -30, 30)))))
 
 
 def with_scores(docs: DataFrame, labels: DataFrame, name: str = "toxicity") -> DataFrame:
     """``docs`` with a column ``name`` from 0 to 1 (replaced if there is one), higher for texts likelier toxic.
 
-    Null and empty texts get the score of a text without votes.
+    Null and empty texts get the score of a text without votes and words.
     """
     model, docs = train(docs, labels), docs.drop(name)
     return docs.mapInArrow(partial(score_batches, model=model, name=name), docs.withColumn(name, F.lit(0.0)).schema)
