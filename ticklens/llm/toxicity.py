@@ -145,8 +145,9 @@ def posterior_labels(fired: np.ndarray, labels: np.ndarray, rounds: int = 10) ->
         prior = np.where(silent, (y[silent].sum() + 1) / (silent.sum() + 10), (y.sum() + 1) / (len(y) + 10))
         on_toxic = (y @ fired + 0.1) / (y.sum() + 1)
         on_clean = ((1 - y) @ fired + 0.1) / ((1 - y).sum() + 10)
-        rest = fired - np.outer(y, on_toxic) - np.outer(1 - y, on_clean)
-        spread = np.sqrt((rest**2).sum(axis=0)) + 1e-9
+        rest = fired - np.outer(y, on_toxic)
+        rest -= np.outer(1 - y, on_clean)
+        spread = np.sqrt(np.einsum("ij,ij->j", rest, rest)) + 1e-9
         share = 1 / np.maximum(1, np.clip(rest.T @ rest / np.outer(spread, spread), 0, 1).sum(axis=0))
         evidence = np.log(on_toxic / on_clean)
         log_odds = np.log(prior / (1 - prior)) + LABEL_EVIDENCE * (2 * labels - 1) + np.maximum(fired @ (share * evidence), (fired * evidence).max(axis=1))
@@ -155,12 +156,12 @@ def posterior_labels(fired: np.ndarray, labels: np.ndarray, rounds: int = 10) ->
 
 
 def features(fired: np.ndarray) -> np.ndarray:
-    return np.column_stack([fired, np.log1p(fired[:, :-2].sum(axis=1)), np.ones(len(fired))]).astype(float)
+    return np.column_stack([fired, np.log1p(fired[:, :-2].sum(axis=1)), np.ones(len(fired))]).astype(float, copy=False)
 
 
 def line(x: np.ndarray, words: Counts, w: np.ndarray) -> np.ndarray:
     """The linear classifier's value for every text."""
-    return x @ w[:x.shape[1]] + np.bincount(words.row, words.value * w[x.shape[1] + words.column], len(x))
+    return x @ w[:x.shape[1]] + np.bincount(words.row, words.value * w[x.shape[1]:][words.column], len(x))
 
 
 def fit_line(x: np.ndarray, words: Counts, y: np.ndarray, penalty: float = 0.3, word_penalty: float = 3.0,
@@ -217,14 +218,16 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED)
     rows = sample.mapInArrow(partial(vote_batches, stems=stems), "toxic int, votes binary, columns binary, values binary").toPandas()
     width = len(stems) + len(INSULTS) + 2
     fired = np.array([np.unpackbits(np.frombuffer(v, np.uint8))[:width] for v in rows["votes"]], bool).reshape(-1, width)
-    words = Counts(np.repeat(np.arange(len(rows)), [len(c) // 2 for c in rows["columns"]]),
-                   np.frombuffer(b"".join(rows["columns"]), "<u2").astype(np.int64), np.frombuffer(b"".join(rows["values"]), "<f4"))
+    words = Counts(np.repeat(np.arange(len(rows), dtype=np.int32), [len(c) // 2 for c in rows["columns"]]),
+                   np.frombuffer(b"".join(rows["columns"]), "<u2"), np.frombuffer(b"".join(rows["values"]), "<f4"))
     # made-up examples, one per insult and one clean, so that insults never seen still count
     prior = np.zeros((len(INSULTS) + 1, width), bool)
     prior[np.arange(len(INSULTS)), len(stems) + np.arange(len(INSULTS))] = True
     fired = np.concatenate([fired, prior, np.zeros((5 * len(INSULTS), width), bool)])
     known = np.concatenate([rows["toxic"].to_numpy(float), np.ones(len(INSULTS)), np.zeros(5 * len(INSULTS) + 1)])
-    return Model(stems, fit_line(features(fired), words, posterior_labels(fired.astype(float), known)))
+    # before the features are built, so that the driver never holds both sets of matrices
+    toxic = posterior_labels(fired.astype(float), known)
+    return Model(stems, fit_line(features(fired), words, toxic))
 
 
 def score_batches(batches: Iterable[pa.RecordBatch], model: Model, name: str) -> Iterator[pa.RecordBatch]:
