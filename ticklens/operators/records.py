@@ -22,6 +22,8 @@ from ticklens.functions import messages as M
 RECORD_KEY = ["topic", "partition", "offset"]
 TICK_COLUMNS = ["symbol", "event_time", "open", "high", "low", "close", "volume"]
 DECODED_COLUMNS = [*RECORD_KEY, "arrival_time", *TICK_COLUMNS]
+DECODED_SCHEMA = ("topic string, partition int, offset long, arrival_time timestamp, symbol string, event_time timestamp, "
+                  "open double, high double, low double, close double, volume double")
 ARRIVAL_ORDER = ["arrival_time", "partition", "offset"]
 
 

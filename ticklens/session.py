@@ -35,11 +35,20 @@ def new_work_path(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def read_like(rows: DataFrame, path: str) -> DataFrame:
+    """The table at ``path``, written from rows like these.
+
+    It may hold no file yet, as after a run in which nothing was accepted, so
+    its schema comes from the rows and not from the files.
+    """
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the checkpoint folder now and continue from the written copy.
 
-    Used for small aggregated intermediates that feed several branches of a
-    plan: without it, each branch would rescan and re-decode the input, since
+    Used for aggregated or decoded intermediates that feed several branches of
+    a plan: without it, each branch would rescan and re-decode the input, since
     column pruning makes the branches differ and Spark cannot share them.  The
     checkpoint is reliable storage, so a lost executor does not lose it.
     """

@@ -29,6 +29,7 @@ from ticklens.functions.timeutil import MICROS_PER_MINUTE, bucket_end, utc_date
 from ticklens.operators import records as R
 from ticklens.operators import rankings
 from ticklens.operators.windows import as_doubles, rollup_panes
+from ticklens.session import read_like
 
 MINUTE_TRIGGER = {"processingTime": "1 minute"}
 TEN_MINUTE_TRIGGER = {"processingTime": "10 minutes"}
@@ -139,11 +140,11 @@ def _append_new(batch: DataFrame, batch_id: int, path: str, date: str, key: list
     try:
         dates = [row[0] for row in batch.select(date).distinct().collect()]
         hpath, fs = _fs(spark, path)
-        new = batch
+        new = batch.withColumn("batch_id", F.lit(batch_id))
         if fs.exists(hpath):
-            seen = spark.read.parquet(path).where(F.col(date).isin(dates) & (F.col("batch_id") < batch_id))
-            new = batch.join(seen.select(*key), key, "left_anti").select(batch.columns)
-        new.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
+            seen = read_like(new, path).where(F.col(date).isin(dates) & (F.col("batch_id") < batch_id))
+            new = new.join(seen.select(*key), key, "left_anti").select(new.columns)
+        new.write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic").partitionBy(date, "batch_id").parquet(path)
     finally:
         batch.unpersist()
@@ -171,12 +172,6 @@ def _watermarked(records: DataFrame, required, delay_min: int) -> DataFrame:
     return accepted_stream(records, required).withWatermark("event_time", _interval(delay_min))
 
 
-def _arriving(records: DataFrame, required, delay_min: int) -> DataFrame:
-    """Accepted ticks on the arrival clock, which rejected records move on too."""
-    marked = records.withWatermark("timestamp", _interval(delay_min))
-    return accepted_stream(marked, required, check_timestamp=False)
-
-
 def moving_avg_close_stream(records: DataFrame, length_min: int = 10, slide_min: int = 5,
                             delay_min: int = 1) -> DataFrame:
     """Q1 as a streaming DataFrame: window_end, symbol, avg_close, n (append mode)."""
@@ -246,36 +241,6 @@ def _winners_writer(path: str):
     return write
 
 
-def start_moving_avg_close_arrival(records: DataFrame, path: str, quarantine_path: str, checkpoint_root: str,
-                                   length_min: int = 10, slide_min: int = 5, delay_min: int = 0,
-                                   trigger: dict | None = None) -> list[StreamingQuery]:
-    """Live Q1 on the arrival clock: append each window once a record has arrived after its end.
-
-    A tick's own time plays no part, so none is late.  Where topic partitions
-    are read at different speeds, set ``delay_min`` to how far one may trail
-    the others; windows are then appended that much later.
-    """
-    out = _mean_closes(_arriving(records, M.PRICE_REQUIRED, delay_min), "arrival_time", length_min, slide_min)
-    return [
-        _start(out, "moving_avg_close_arrival", f"{checkpoint_root}/windows", trigger, path=path, batch_watermark=True),
-        start_quarantine(records, quarantine_path, f"{checkpoint_root}/quarantine", M.PRICE_REQUIRED,
-                         check_timestamp=False, trigger=trigger),
-    ]
-
-
-def start_top_profit_arrival(records: DataFrame, path: str, quarantine_path: str, checkpoint_root: str,
-                             length_min: int = 10, slide_min: int = 5, delay_min: int = 0,
-                             trigger: dict | None = None) -> list[StreamingQuery]:
-    """Live Q2 on the arrival clock: one row per window, as :func:`start_moving_avg_close_arrival` closes them."""
-    out = _profits(_arriving(records, M.PRICE_REQUIRED, delay_min), "arrival_time", length_min, slide_min)
-    return [
-        _start(out, "top_profit_arrival", f"{checkpoint_root}/windows", trigger, batch_writer=_winners_writer(path),
-               batch_watermark=True),
-        start_quarantine(records, quarantine_path, f"{checkpoint_root}/quarantine", M.PRICE_REQUIRED,
-                         check_timestamp=False, trigger=trigger),
-    ]
-
-
 def window_volume_stream(records: DataFrame, length_min: int = 10, delay_min: int = 1) -> DataFrame:
     """Closed tumbling windows' absolute volume per symbol: window_end, symbol, volume, n, x_volume."""
     acc = _watermarked(records, M.VOLUME_REQUIRED, delay_min)
@@ -591,7 +556,7 @@ STATE_SCHEMA = "kind string, window_end timestamp, symbol string, x_volume decim
 
 
 def start_arrival_top_volume(records: DataFrame, path: str, checkpoint: str, k: int = 4, length_min: int = 10,
-                             trigger: dict | None = None) -> StreamingQuery:
+                             trigger: dict | None = None, publish=None) -> StreamingQuery:
     """Classic live Q3: running absolute volume per symbol, top k at each passed arrival interval.
 
     Records reach the job in arrival order.  Each micro-batch adds its ticks
@@ -601,6 +566,7 @@ def start_arrival_top_volume(records: DataFrame, path: str, checkpoint: str, k:
     top k are appended.  The state (totals, pending sums, clock) is a small
     snapshot written per batch id next to the output, so a re-executed batch
     rewrites the same folders and a restart resumes from the last snapshot.
+    ``publish`` gets the rows written by each batch.
     """
     step = length_min * MICROS_PER_MINUTE
     board_path = f"{path.rstrip('/')}/board"
@@ -645,6 +611,8 @@ def start_arrival_top_volume(records: DataFrame, path: str, checkpoint: str, k:
             board = ranked.select("window_end", "rank", "symbol",
                                   to_double(F.col("cum_x_volume")).alias("cum_volume"))
             board.write.mode("overwrite").parquet(_batch_folder(board_path, batch_id))
+            if publish is not None:
+                publish(board)
             at_bound = run.where(F.unix_micros("window_end") == F.lit(bound)).select("symbol", "cum_x_volume")
             carried = seeds.join(at_bound.select("symbol"), "symbol", "left_anti").select(
                 "symbol", F.col("x_volume").alias("cum_x_volume"))
