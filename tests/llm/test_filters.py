@@ -4,6 +4,8 @@ import hashlib
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -14,14 +16,14 @@ from ticklens.llm import components, decontamination, exact_dedup, line_dedup, p
 
 def test_decontamination(spark):
     texts = odd_texts()
-    items = [("a", texts[9]), ("b", "one"), ("c", None), ("d", "..."), ("e", texts[5][:150]), ("a", texts[9])]
+    items = [("a", texts[9]), ("b", "one"), ("c", None), ("d", "..."), ("e", texts[5][:150]), ("a", texts[9]), (None, texts[20])]
     benchmark = spark.createDataFrame(items, "item_id string, text string")
     split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(t))
     windows = {}
     for name, text in items:
         w = split(text)
         for i in range(len(w) - min(10, len(w)) + 1 if w else 0):
-            windows.setdefault(tuple(w[i:i + 10]), set()).add(name)
+            windows.setdefault(tuple(w[i:i + 10]), set()).update({name} - {None})
     for block_words in (1_000_000, 10):
         found = decontamination.with_matches(documents(spark, texts), benchmark, block_words=block_words).collect()
         assert len(found) == len(texts)
@@ -29,7 +31,7 @@ def test_decontamination(spark):
             w, hit, names = split(row.text), set(), set()
             for n in {len(k) for k in windows}:
                 for i in range(len(w) - n + 1):
-                    if own := windows.get(tuple(w[i:i + n])):
+                    if (own := windows.get(tuple(w[i:i + n]))) is not None:
                         hit |= set(range(i, i + n))
                         names |= own
             match = row[decontamination.MATCH]
@@ -40,6 +42,16 @@ def test_decontamination(spark):
     assert decontamination.decontaminate(documents(spark, texts), benchmark.limit(0)).count() == len(texts)
 
 
+def test_a_document_that_quotes_many_items_with_a_shared_passage():
+    rng = random.Random(1)
+    # 4,000 made-up items begin with the same 13 words, and one document quotes them all
+    items = [f"{sentence(random.Random(0), 13)} {sentence(rng, 4)} {i}" for i in range(4000)]
+    tests = decontamination.suffixes([str(i) for i in range(4000)], items, 10)
+    first, document, start, test, longest = decontamination.find(pa.array([" ".join(items), "none"]), tests, 10)
+    assert len(start) == 4000 * 9 and set(document) == {0} and longest.max() == 18
+    assert sorted(np.diff(tests.first)[:])[-4:] == [4000] * 4
+
+
 @pytest.mark.parametrize("key", [F.xxhash64, lambda text: F.xxhash64(text) % 3])
 def test_exact_copies_also_when_hashes_collide(spark, key):
     texts = odd_texts()
@@ -66,8 +78,6 @@ def test_one_row_of_each_text_stays_whatever_its_id(spark, drop):
 
 
 def test_directory_splits_only_overfull_buckets(spark):
-    import numpy as np
-
     directory = exact_dedup.split_directory(np.array([9, 9, 1, 1, 0, 0, 1, 1]), 10)
     assert len(set(directory[:2])) == 2 and len(set(directory[4:])) == 1
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ticklens.llm.tables import filtered
+from ticklens.llm.tables import filtered, written
 from ticklens.llm.words import PUNCTUATION, covered, ragged, split_words, text_slices, word_hashes
 
 WINDOW = 10
@@ -35,22 +35,26 @@ _ARROW_TYPE = pa.struct([
 
 
 class Suffixes(NamedTuple):
-    """Benchmark suffixes of one block: their first words as sortable keys."""
+    """The different beginnings of the benchmark suffixes of one block, as sortable keys.
+
+    However many items share a passage, it is looked up once.
+    """
 
     vocabulary: np.ndarray  # sorted word hashes; a word's number is its place here + 1
-    low: np.ndarray  # first words of each suffix, big-endian
+    low: np.ndarray  # first words of each window, big-endian
     high: np.ndarray  # the same, filled up to the largest key with that prefix
     length: np.ndarray
-    position: np.ndarray  # in the block's word sequence
-    item: np.ndarray
-    names: list[str]
+    next: np.ndarray  # sorted pairs of windows that follow each other one word apart: first * number of windows + second
+    items: np.ndarray  # the items that have each window, one window after the other
+    first: np.ndarray  # where the items of each window begin, and their end
+    names: list[str | None]
 
 
 def benchmark_blocks(benchmark: DataFrame, window: int, block_words: int) -> Iterator[Suffixes]:
-    """The benchmark in blocks of about ``block_words`` words, so that no task holds all of a large one."""
+    """The benchmark in blocks of about ``block_words`` words, so that neither driver nor tasks hold all of a large one."""
     names, texts, size = [], [], 0
     for row in benchmark.select("item_id", "text").where("text is not null").toLocalIterator():
-        names.append(str(row.item_id))
+        names.append(None if row.item_id is None else str(row.item_id))
         texts.append(row.text)
         size += len(row.text) // 4
         if size >= block_words:
@@ -73,7 +77,13 @@ def suffixes(names: list[str], texts: list[str], window: int) -> Suffixes:
     inside = places < length[:, None]
     numbers = np.concatenate([numbers + 1, np.zeros(window, numbers.dtype)])
     rows = np.where(inside, numbers[position[:, None] + places], 0)
-    return Suffixes(vocabulary, keys(rows), keys(np.where(inside, rows, 2**32 - 1)), length, position + item, item, names)
+    low, some, window_of = np.unique(keys(rows), return_index=True, return_inverse=True)
+    n = len(low)
+    follows = (np.diff(position) == 1) & (np.diff(item) == 0)
+    pairs = np.unique(window_of[:-1][follows] * n + window_of[1:][follows])
+    owners = np.unique(window_of * max(len(names), 1) + item)
+    return Suffixes(vocabulary, low, keys(np.where(inside, rows, 2**32 - 1)[some]), length[some], pairs, owners % max(len(names), 1),
+                    np.searchsorted(owners, np.arange(n + 1) * max(len(names), 1)), names)
 
 
 def keys(rows: np.ndarray) -> np.ndarray:
@@ -81,7 +91,10 @@ def keys(rows: np.ndarray) -> np.ndarray:
 
 
 def find(texts: pa.Array, tests: Suffixes, window: int) -> tuple[np.ndarray, ...]:
-    """Word offsets of the documents; and for every match its document, first word, length, item and longest run."""
+    """Word offsets of the documents; and for every match its document, first word, window and longest run.
+
+    A place of a document matches one window of each length at most, so matches grow with the documents alone.
+    """
     words = split_words(texts, PUNCTUATION, lower=True)
     hashes = word_hashes(words)
     place = np.searchsorted(tests.vocabulary, hashes)
@@ -102,20 +115,23 @@ def find(texts: pa.Array, tests: Suffixes, window: int) -> tuple[np.ndarray, ...
     test = np.repeat(np.arange(len(counts)), counts)
     found = suffix_array[ragged(low, counts)]
     start, document = at[found], document[found]
-    # matches one word further on in both texts belong to the same verbatim run
-    order = np.lexsort((start, start - tests.position[test], document))
+    # windows that follow each other in the document and in an item belong to the same run
+    order = np.lexsort((start, tests.length[test], document))
     start, document, test = start[order], document[order], test[order]
-    shift = start - tests.position[test]
-    breaks = np.ones(len(start), bool)
-    breaks[1:] = (np.diff(start) != 1) | (np.diff(shift) != 0) | (np.diff(document) != 0)
-    run = np.cumsum(breaks) - 1
+    goes_on = np.zeros(len(start), bool)
+    if len(tests.next) and len(start):
+        pair = test[:-1] * len(tests.low) + test[1:]
+        place = np.minimum(np.searchsorted(tests.next, pair), len(tests.next) - 1)
+        goes_on[1:] = (np.diff(start) == 1) & (np.diff(document) == 0) & (tests.next[place] == pair)
+    run = np.cumsum(~goes_on) - 1
     longest = np.bincount(run)[run] + tests.length[test] - 1 if len(run) else run
-    return words.first, document, start, tests.length[test], tests.item[test], longest
+    return words.first, document, start, test, longest
 
 
 def match_block(batches: Iterable[pa.RecordBatch], tests: Suffixes, window: int) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
-        first, document, start, length, item, longest = find(batch["text"], tests, window)
+        first, document, start, test, longest = find(batch["text"], tests, window)
+        length = tests.length[test]
         earlier = batch[MATCH].to_pylist()
         n_words = np.diff(first)
         bounds = np.searchsorted(document, np.arange(batch.num_rows + 1))
@@ -131,7 +147,9 @@ def match_block(batches: Iterable[pa.RecordBatch], tests: Suffixes, window: int)
                 starts, ends = np.append(starts, old["hit_from"]).astype(int), np.append(ends, old["hit_to"]).astype(int)
             hit = np.concatenate([[False], covered(n_words[i], starts, ends), [False]])
             edges = np.flatnonzero(hit[1:] != hit[:-1])
-            names = {tests.names[k] for k in np.unique(item[lo:hi])} | set(old["item_ids"] if old else ())
+            own = np.unique(test[lo:hi])
+            items = np.unique(tests.items[ragged(tests.first[own], tests.first[own + 1] - tests.first[own])])
+            names = ({tests.names[k] for k in items} | set(old["item_ids"] if old else ())) - {None}
             out.append({"n_words": int(n_words[i]), "n_hit": int(hit.sum()), "item_ids": sorted(names),
                         "longest_match": max(int(longest[lo:hi].max()), old["longest_match"] if old else 0),
                         "hit_from": edges[::2].tolist(), "hit_to": edges[1::2].tolist()})
@@ -147,12 +165,16 @@ def with_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     that a document has too, compared in lower case (A to Z) without
     punctuation.  The struct has the document's number of words, the number of
     words inside matches and their ranges, the items matched (sorted as
-    strings) and the length of the longest verbatim match.  Null and empty
-    texts have no words and no match; items without words match nothing.
+    strings) and the length of the longest run of matches, each of which follows
+    the one before in some item.  Null and empty texts have no words and no
+    match; items without words match nothing; items without id match but have
+    no name to list.  A benchmark of several blocks takes a pass for each.
     """
     sc = docs.sparkSession.sparkContext
     out = docs.withColumn(MATCH, F.lit(None).cast(MATCH_TYPE))
-    for block in list_or_empty(benchmark_blocks(benchmark, window, block_words), window):
+    for i, block in enumerate(list_or_empty(benchmark_blocks(benchmark, window, block_words), window)):
+        if i:  # else one task would hold several blocks at a time
+            out = written(out, "benchmark-matches")
         shared = sc.broadcast(block)
         out = out.mapInArrow(lambda batches, shared=shared: match_block(batches, shared.value, window), out.schema)
     return out
