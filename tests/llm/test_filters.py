@@ -118,8 +118,39 @@ def test_repeated_passages(spark):
     assert passage_dedup.drop_repeated_passages(documents(spark, texts).limit(0)).count() == 0
 
 
+def plain_line_dedup(texts):
+    """Every run of lines looked up among all earlier places."""
+    def runs(lines):
+        for i in range(len(lines)):
+            for n in (1, 2, 3):
+                if i + n <= len(lines) and (n == 3 or sum(min(len(x), 40) for x in lines[i:i + n]) >= 40):
+                    yield i, tuple(lines[i:i + n])
+                    break
+
+    first, out = {}, []
+    for doc, text in enumerate(texts):
+        lines, gone = [] if text is None else text.split("\n"), set()
+        for i, run in runs(lines):
+            where = first.setdefault(run, (doc, i))
+            if where[0] < doc or i >= where[1] + len(run):
+                gone |= set(range(i, i + len(run)))
+        out.append((doc, len(lines), len(gone), None if text is None else "\n".join(x for i, x in enumerate(lines) if i not in gone)))
+    return out
+
+
 def test_repeated_lines(spark):
     texts = ["a\nb\nc\nd", "x\na\nb\nc\nd\ny", "a\nb", None, "", "q\nq\nq\nq\nq\nq\nq", "b\nc\nd\na\nb\nc\n"]
     found = sorted(map(tuple, line_dedup.drop_repeated_lines(documents(spark, texts)).collect()))
-    assert found == [(0, 4, 0, "a\nb\nc\nd"), (1, 6, 4, "x\ny"), (2, 2, 0, "a\nb"), (3, 0, 0, None), (4, 1, 0, ""),
-                     (5, 7, 4, "q\nq\nq"), (6, 7, 6, "")]
+    assert found == plain_line_dedup(texts) == [
+        (0, 4, 0, "a\nb\nc\nd"), (1, 6, 4, "x\ny"), (2, 2, 0, "a\nb"), (3, 0, 0, None), (4, 1, 0, ""), (5, 7, 4, "q\nq\nq"), (6, 7, 6, "")]
+
+
+def test_repeated_lines_of_all_lengths(spark):
+    rng = random.Random(9)
+    pool = ["", "", "a", "b", "short line", "twenty characters ok", "x" * 40, *[sentence(rng, n) for n in (3, 5, 8, 12, 20)]]
+    texts = ["\n".join(rng.choice(pool) for _ in range(rng.randrange(1, 12))) for _ in range(60)] + ["\n".join(["x" * 50] * 4)]
+    assert sorted(map(tuple, line_dedup.drop_repeated_lines(documents(spark, texts)).collect())) == plain_line_dedup(texts)
+    docs = documents(spark, texts)
+    assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
+    repeated = line_dedup.drop_repeated_lines(docs.withColumn("doc_id", F.lit(None).cast("long")))
+    assert sorted(r.text for r in repeated.collect()) == sorted(texts)

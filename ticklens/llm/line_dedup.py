@@ -1,71 +1,99 @@
 """Delete runs of lines that an earlier place of the corpus has already.
 
-Winnowing picks, of every window of line pairs, the pair with the smallest
-hash.  Wherever a long enough run stands twice, both places pick the same pair,
-so joining the picked positions finds every repeat without comparing all lines.
-Each shared pair is then extended both ways to the runs around it, and the
-later ones are deleted.
+A run is the shortest stretch from a line on that has ``MIN_CHARS`` characters
+or ``MAX_RUN`` lines: one long line, or a few short ones.  Winnowing keeps of
+every run only the line with the smallest hash.  Equal runs keep the same line,
+so these fingerprints show every repeat, and lines with a unique fingerprint are
+never looked at again.  From a shared fingerprint the match is extended both
+ways to the runs that chose it, and all but the first place of a run are deleted.
+Longer repeats are chains of such runs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticklens.llm.tables import written
 
-MIN_RUN = 3
+MAX_RUN = 3
+MIN_CHARS = 40
 
 
-def _at(lines: str | Column, place: Column, n: int) -> Column:
-    """Hash of ``n`` consecutive line hashes from a place counted from 0."""
-    return F.xxhash64(*[F.get(lines, place + k) for k in range(n)])
+def _run(lines: str, start: Column) -> Column:
+    """``n``, ``at`` and ``run``: size, fingerprint's place and hash of the run from a place on; n is null if the lines end before."""
+    def line(k: int) -> Column:
+        return F.get(lines, start + k)
 
+    n = F.lit(None).cast("int")
+    for size in range(MAX_RUN, 0, -1):
+        enough = F.lit(True) if size == MAX_RUN else sum((line(k).chars for k in range(1, size)), line(0).chars) >= MIN_CHARS
+        n = F.when(line(size - 1).isNotNull() & enough, size).otherwise(n)
+    own = [F.when(n > k, F.struct(line(k).hash.alias("hash"), (start + k).alias("at"))) for k in range(MAX_RUN)]
+    return F.struct(n.alias("n"), F.array_min(F.array(*own)).at.alias("at"),
+                    F.xxhash64(*[F.when(n > k, line(k).hash) for k in range(MAX_RUN)]).alias("run"))
 
-def repeated_runs(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
-    """``doc_id, start`` of every run of ``min_run`` lines that stands earlier too.
+
+def fingerprints(docs: DataFrame) -> DataFrame:
+    """The winnowed lines: ``doc_id, at, fingerprint``, and ``around``, the hashed lines next to each from place ``around_from`` on."""
+    hashed = F.transform(F.split("text", "\n", -1), lambda line: F.struct(
+        F.xxhash64(line).alias("hash"), F.least(F.length(line), F.lit(MIN_CHARS)).alias("chars")))
+    # behind a generator of one row the lines are a column of their own, so texts are split once and not for every line
+    lines = docs.where("doc_id is not null and text is not null").select("doc_id", F.inline(F.array(F.struct(hashed.alias("lines")))))
+    runs = F.transform(F.sequence(F.lit(0), F.size("lines") - 1), lambda i: _run("lines", i).at)
+    chosen = lines.select("doc_id", "lines", F.explode(F.array_compact(F.array_distinct(runs))).alias("at"))
+    start = F.greatest(F.col("at") - (MAX_RUN - 1), F.lit(0))
+    return chosen.select("doc_id", "at", F.get("lines", F.col("at")).hash.alias("fingerprint"), start.alias("around_from"),
+                         F.slice("lines", start + 1, F.lit(2 * MAX_RUN - 1)).alias("around"))
+
+
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """``doc_id, start, n`` of every run of ``n`` lines that stands earlier too.
 
     Earlier means in a document with a smaller doc_id, or further up in the
-    same one without overlap.  Runs are compared by 64-bit hashes.
+    same one without overlap.  Lines are compared by 64-bit hashes.
     """
-    lines = docs.where("doc_id is not null and text is not null").select(
-        "doc_id", F.transform(F.split("text", "\n", -1), lambda line: F.xxhash64(line)).alias("lines"))
-    n_windows = F.size("lines") - (min_run - 1)
-    places = F.when(n_windows > 0, F.sequence(F.lit(0), n_windows - 1)).otherwise(F.array().cast("array<int>"))
-
-    def pick(start: Column) -> Column:
-        pairs = F.array(*[F.struct(_at("lines", start + k, 2).alias("pair"), (start + k).alias("at")) for k in range(min_run - 1)])
-        return F.struct(F.array_min(pairs).getField("pair").alias("pair"), start.alias("start"),
-                        _at("lines", start, min_run).alias("run"))
-
-    picked = written(lines.select("doc_id", F.inline(F.transform(places, pick))), "line-pairs")
-    shared = picked.groupBy("pair").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("pair")
-    around = picked.join(shared, "pair", "left_semi")
-    first = around.groupBy("run").agg(F.min("doc_id").alias("first_doc"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    inside = around.groupBy("run", "doc_id").agg(F.min("start").alias("first_start"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    later = around.join(first, "run").where("first_doc < doc_id").select("doc_id", "start")
-    again = around.join(inside, ["run", "doc_id"]).where(F.col("start") >= F.col("first_start") + min_run).select("doc_id", "start")
-    return later.union(again).distinct()
-
-
-def drop_repeated_lines(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
+    chosen = written(fingerprints(docs), "line-fingerprints")
+    shared = chosen.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("places")).where("places > 1").select("fingerprint")
+    place = F.col("at") - F.col("around_from")
+    extended = F.transform(F.sequence(F.greatest(place - (MAX_RUN - 1), F.lit(0)), place), lambda i: F.struct(i.alias("from"), _run("around", i).alias("own")))
+    runs = chosen.join(shared, "fingerprint", "left_semi").select(
+        "doc_id", "around_from", F.inline(F.filter(extended, lambda r: r.own.at == place))).select(
+        "doc_id", (F.col("around_from") + F.col("from")).alias("start"), "own.n", "own.run")
+    runs = written(runs, "line-runs")
+    first = runs.groupBy("run").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count(F.lit(1)).alias("places")).where("places > 1")
+    later = (F.col("doc_id") > F.col("first.doc_id")) | (F.col("start") >= F.col("first.start") + F.col("n"))
+    return runs.join(first, "run").where(later).select("doc_id", "start", "n").distinct()
+
+
+def _stretches(runs: DataFrame) -> DataFrame:
+    """Per document ``gone``: its overlapping and adjacent runs as stretches ``start, end``, in order."""
+    order = Window.partitionBy("doc_id").orderBy("start", "end")
+    runs = runs.select("doc_id", "start", (F.col("start") + F.col("n")).alias("end"))
+    before = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = runs.withColumn("new", F.when(F.col("start") <= before, 0).otherwise(1))
+    parts = marked.withColumn("part", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0))).groupBy("doc_id", "part").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"))
+    return parts.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("gone"))
+
+
+def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """Per document ``doc_id, n_lines, n_removed, text`` without later copies of repeated runs.
 
-    Lines end at a line feed; every line inside a repeated run of at least
-    ``min_run`` lines goes.  Repeats are judged on the input, not on what is
+    Lines end at a line feed.  Repeats are judged on the input, not on what is
     left.  Null texts stay null with no lines; documents without id are left as
     they are; rows that repeat a doc_id are judged alike.
     """
-    gone = repeated_runs(docs, min_run).groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
-    removed = F.array_distinct(F.flatten(F.transform("starts", lambda s: F.sequence(s, s + (min_run - 1)))))
-    lines = F.split("text", "\n", -1)
-    places = F.sequence(F.lit(0), F.size(lines) - 1)
-    left = F.array_join(F.transform(F.array_except(places, F.col("removed")), lambda i: F.get(lines, i)), "\n")
-    out = docs.select("doc_id", "text").join(gone, "doc_id", "left").withColumn("removed", removed)
-    return out.select(
-        "doc_id", F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).cast("long").alias("n_lines"),
-        F.coalesce(F.size("removed"), F.lit(0)).cast("long").alias("n_removed"),
-        F.when(F.col("removed").isNull(), F.col("text")).otherwise(left).alias("text"))
+    lines = docs.select("doc_id", F.split("text", "\n", -1).alias("lines"))
+    out = lines.join(_stretches(repeated_runs(docs)), "doc_id", "left")
+    n_lines = F.coalesce(F.size("lines"), F.lit(0))
+    # what is left lies between the stretches that go
+    kept = F.zip_with(F.concat(F.array(F.lit(0)), F.col("gone.end")), F.concat(F.col("gone.start"), F.array(n_lines)),
+                      lambda start, end: F.slice("lines", start + 1, end - start))
+    n_removed = F.aggregate("gone", F.lit(0), lambda n, part: n + part.end - part.start)
+    return out.select("doc_id", F.greatest(n_lines, F.lit(0)).cast("long").alias("n_lines"),
+                      F.coalesce(n_removed, F.lit(0)).cast("long").alias("n_removed"),
+                      F.array_join(F.when(F.col("gone").isNull(), F.col("lines")).otherwise(F.flatten(kept)), "\n").alias("text"))
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
