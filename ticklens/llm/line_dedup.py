@@ -41,10 +41,14 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     # behind a generator of one row the lines are a column of their own, so texts are split once and not for every line
     lines = docs.where("doc_id is not null and text is not null").select("doc_id", F.inline(F.array(F.struct(hashed.alias("lines")))))
     runs = F.transform(F.sequence(F.lit(0), F.size("lines") - 1), lambda i: _run("lines", i).at)
-    chosen = lines.select("doc_id", "lines", F.explode(F.array_compact(F.array_distinct(runs))).alias("at"))
-    start = F.greatest(F.col("at") - (MAX_RUN - 1), F.lit(0))
-    return chosen.select("doc_id", "at", F.get("lines", F.col("at")).hash.alias("fingerprint"), start.alias("around_from"),
-                         F.slice("lines", start + 1, F.lit(2 * MAX_RUN - 1)).alias("around"))
+
+    def found(at: Column) -> Column:
+        start = F.greatest(at - (MAX_RUN - 1), F.lit(0))
+        return F.struct(at.alias("at"), F.get("lines", at).hash.alias("fingerprint"), start.alias("around_from"),
+                        F.slice("lines", start + 1, F.lit(2 * MAX_RUN - 1)).alias("around"))
+
+    # only what is found leaves the document, so no row carries all of its lines
+    return lines.select("doc_id", F.inline(F.transform(F.array_compact(F.array_distinct(runs)), found)))
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
