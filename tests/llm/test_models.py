@@ -86,6 +86,22 @@ def test_languages(spark):
     assert {r.lang_pred for r in language.identify_languages(docs, {}).collect()} == {"und"}
 
 
+def test_votes_overrule_wrong_labels():
+    rng = np.random.default_rng(3)
+    toxic = np.arange(600) % 5 == 0
+    # six independent voters, each firing on two of three toxic texts and on one clean text in a thousand
+    fired = np.where(toxic[:, None], rng.random((600, 6)) < 0.67, rng.random((600, 6)) < 0.001).astype(float)
+    labels = toxic.astype(float)
+    wrong = np.concatenate([np.flatnonzero(toxic & (fired.sum(axis=1) > 3))[:8], np.flatnonzero(~toxic & ~fired.any(axis=1))[:3]])
+    labels[wrong] = 1 - labels[wrong]
+    found = toxicity.posterior_labels(fired, labels)
+    assert ((found > 0.5)[wrong[:8]]).all()
+    assert ((found > 0.5) == toxic).mean() > 0.98
+    # copies of one voter weigh no more than the voter
+    copied = np.column_stack([fired[:, :1]] * 9 + [fired[:, 1:]])
+    assert np.abs(toxicity.posterior_labels(copied, labels) - found).mean() < 0.02
+
+
 def test_toxicity_learns_unknown_words_and_leaves_clean_texts(spark):
     rng = random.Random(4)
     # "zorgle" stands for an insult that no lexicon has

@@ -34,8 +34,6 @@ MAX_STEMS = 400
 PURITY = 0.8
 #: Least log-likelihood gain, in nats, of a stem that votes.
 EVIDENCE = 8.0
-#: Log-odds that a label adds to the votes, for either class.
-LABEL_EVIDENCE = 6.0
 #: Words count by their hash, in so many columns of the linear classifier.
 WORD_COLUMNS = 1 << 14
 THRESHOLD = 0.3
@@ -134,10 +132,12 @@ def vote_batches(batches: Iterable[pa.RecordBatch], stems: np.ndarray) -> Iterat
 def posterior_labels(fired: np.ndarray, labels: np.ndarray, rounds: int = 10) -> np.ndarray:
     """Probability that each text is toxic, by expectation maximisation over the voters.
 
-    ``labels`` start the estimate and vote like the others, for either class.  Voters that fire together within a class
-    share their weight, so copies of a voter count as one; the strongest vote
-    always counts in full.  A voter that does
-    not fire abstains: it knows one language or topic and says nothing of others.
+    ``labels`` start the estimate.  After that a label is one vote more, for
+    either class, and weighs as much as labels agree with what the other voters
+    say without them; so it can be overruled.  Voters that fire together within
+    a class share their weight, so copies of a voter count as one.  A voter that
+    does not fire abstains: it knows one language or topic and says nothing of
+    others.
     """
     y, silent = labels.astype(float), ~fired.any(axis=1)
     for _ in range(rounds):
@@ -149,12 +149,17 @@ def posterior_labels(fired: np.ndarray, labels: np.ndarray, rounds: int = 10) ->
         rest -= np.outer(1 - y, on_clean)
         spread = np.sqrt(np.einsum("ij,ij->j", rest, rest)) + 1e-9
         share = 1 / np.maximum(1, np.clip(rest.T @ rest / np.outer(spread, spread), 0, 1).sum(axis=0))
-        evidence = np.log(on_toxic / on_clean)
-        log_odds = np.log(prior / (1 - prior)) + LABEL_EVIDENCE * (2 * labels - 1) + np.maximum(fired @ (share * evidence), (fired * evidence).max(axis=1))
-        y = 1 / (1 + np.exp(-np.clip(log_odds, -30, 30)))
+        log_odds = np.log(prior / (1 - prior)) + fired @ (share * np.log(on_toxic / on_clean))
+        voted = probability(log_odds)
+        right, wrong = (voted @ labels + 1) / (voted.sum() + 2), ((1 - voted) @ labels + 1) / ((1 - voted).sum() + 2)
+        y = probability(log_odds + np.where(labels > 0, np.log(right / wrong), np.log((1 - right) / (1 - wrong))))
     return y
 
 
+def probability(log_odds: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(log_odds, -30, 30)))
+
+
 def features(fired: np.ndarray) -> np.ndarray:
     return np.column_stack([fired, np.log1p(fired[:, :-2].sum(axis=1)), np.ones(len(fired))]).astype(float, copy=False)
 
