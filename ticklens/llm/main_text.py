@@ -13,7 +13,7 @@ page, marked or not.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
 from html import unescape
@@ -79,9 +79,10 @@ class Element(NamedTuple):
 def begin(name: str, attributes: str, elements: list[Element], articles: int) -> Element:
     """The element that a start tag opens inside others, after so many marked articles."""
     outer = elements[-1]
-    names = {part for m in _NAMES.finditer(attributes) for part in re.split("[^a-z]+", m[1].lower())} if attributes else set()
-    named = name not in ("html", "body") and not names.isdisjoint(AROUND_NAMES)
-    marked = not named and not outer.article and (name == "article" or bool(_ARTICLE_BODY.search(attributes)))
+    named = bool(attributes) and name not in ("html", "body") and any(
+        not AROUND_NAMES.isdisjoint(re.split("[^a-z]+", m[1].lower())) for m in _NAMES.finditer(attributes))
+    marked = not named and not outer.article and (
+        name == "article" or bool(attributes) and bool(_ARTICLE_BODY.search(attributes)))
     # the header of an article has its headline, and the first article of a page is no part of what is around it
     around = named or (name in AROUND and not (name == "header" and outer.article)) or (
         outer.around and not (marked and not articles))
@@ -102,12 +103,12 @@ def implied_end(elements: list[Element], name: str) -> int:
 def tokens(html: str) -> Iterator[Token]:
     """The tokens of a page in order; missing and stray end tags do no harm."""
     elements = [Element("page", False, False, 0, 0, 0)]
-    n_open: Counter = Counter()
+    n_open: dict[str, int] = defaultdict(int)
     block = articles = at = 0
 
     def keep(size: int) -> None:
-        n_open.subtract(e.name for e in elements[size:])
-        del elements[size:]
+        while len(elements) > size:
+            n_open[elements.pop().name] -= 1
 
     def text(to: int) -> Iterator[Token]:
         here = elements[-1]
@@ -124,7 +125,7 @@ def tokens(html: str) -> Iterator[Token]:
             continue
         block += name in BLOCKS
         if tag[1]:
-            if n_open[name] > 0:
+            if n_open[name]:
                 size = len(elements) - 1
                 while elements[size].name != name:
                     size -= 1
@@ -179,14 +180,18 @@ def learn_scores(pages: DataFrame) -> dict[str, float]:
 
 
 def main_text(html: str, scores: dict[str, float]) -> str:
-    """The text of the best region of whole blocks, without what is around articles."""
+    """The text of the best region of whole blocks, without what is around articles.
+
+    Kinds of tokens that ``scores`` lacks are added to it as :func:`token_score` has them.
+    """
     totals, texts = [0.0], [[]]
     for token in tokens(html):
         if token.block >= len(totals):
             totals.append(0.0)
             texts.append([])
-        known = scores.get(token.kind)
-        totals[-1] += token.n * (token_score(token.kind) if known is None else known)
+        if token.kind not in scores:
+            scores[token.kind] = token_score(token.kind)
+        totals[-1] += token.n * scores[token.kind]
         if not token.kind.startswith("around"):
             texts[-1].append(token.text)
     best = run = 0.0
