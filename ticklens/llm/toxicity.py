@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ticklens.llm.sampling import first_by_hash, held_out
 from ticklens.llm.tables import filtered, written
-from ticklens.llm.words import PUNCTUATION, Words, split_words, text_bytes, text_slices, window_hashes, word_hashes
+from ticklens.llm.words import PUNCTUATION, Words, byte_sums, split_words, text_bytes, text_slices, window_hashes, word_hashes
 
 #: Common English insults, voters that need no labels.
 INSULTS = ("idiot", "idiots", "moron", "morons", "loser", "losers", "scum", "stupid", "worthless", "pathetic",
@@ -53,13 +53,13 @@ class Counts(NamedTuple):
     value: np.ndarray
 
 
-def stem_hashes(words: Words, size: int) -> np.ndarray:
+def stem_hashes(words: Words, size: int, total: np.ndarray) -> np.ndarray:
     """Hashes of the first ``size`` bytes of each word, up to the end of a character."""
     data = np.append(words.data, np.uint8(0))
     end = np.minimum(words.start + size, words.end)
     for _ in range(3):
         end = end + ((end < words.end) & (data[np.minimum(end, len(data) - 1)] & 0xC0 == 0x80))
-    return word_hashes(words._replace(end=end)) ^ np.uint64(size)
+    return word_hashes(words._replace(end=end), total) ^ np.uint64(size)
 
 
 def sketch_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,9 +81,9 @@ def count_stems(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per slice and stem: the number of toxic and of all texts that have it."""
     for batch in text_slices(batches):
         words = split_words(batch["text"], PUNCTUATION, lower=True)
-        toxic = batch["toxic"].to_numpy(zero_copy_only=False).astype(np.int64)
+        toxic, total = batch["toxic"].to_numpy(zero_copy_only=False).astype(np.int64), byte_sums(words.data)
         for size in STEM_BYTES:
-            pairs = np.unique(np.rec.fromarrays([stem_hashes(words, size), words.document()]))
+            pairs = np.unique(np.rec.fromarrays([stem_hashes(words, size, total), words.document()]))
             stems, place = np.unique(pairs.f0, return_inverse=True)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(stems.view(np.int64)), pa.array(np.bincount(place, toxic[pairs.f1], len(stems)).astype(np.int64)),
@@ -101,11 +101,11 @@ def word_counts(texts: pa.Array) -> Counts:
 def votes(texts: pa.Array, stems: np.ndarray) -> np.ndarray:
     """Which voters fire: a column for each stem, then for each insult, then for each pattern."""
     words = split_words(texts, PUNCTUATION, lower=True)
-    document = words.document()
+    document, total = words.document(), byte_sums(words.data)
     insults = word_hashes(split_words(pa.array(INSULTS)))
     out = np.zeros((len(texts), len(stems) + len(INSULTS) + 2), bool)
-    for known, hashes, shift in (*((stems, stem_hashes(words, size), 0) for size in STEM_BYTES),
-                                 (np.sort(insults), word_hashes(words), len(stems))):
+    for known, hashes, shift in (*((stems, stem_hashes(words, size, total), 0) for size in STEM_BYTES),
+                                 (np.sort(insults), word_hashes(words, total), len(stems))):
         if len(known):
             place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
             hit = known[place] == hashes
@@ -166,7 +166,8 @@ def features(fired: np.ndarray) -> np.ndarray:
 
 def line(x: np.ndarray, words: Counts, w: np.ndarray) -> np.ndarray:
     """The linear classifier's value for every text."""
-    return x @ w[:x.shape[1]] + np.bincount(words.row, words.value * w[x.shape[1]:][words.column], len(x))
+    # a matrix product would start threads of its own inside a task, which cost more than they bring
+    return np.einsum("ij,j->i", x, w[:x.shape[1]]) + np.bincount(words.row, words.value * w[x.shape[1]:][words.column], len(x))
 
 
 def fit_line(x: np.ndarray, words: Counts, y: np.ndarray, penalty: float = 0.3, word_penalty: float = 3.0,

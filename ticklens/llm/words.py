@@ -110,11 +110,20 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def word_hashes(words: Words) -> np.ndarray:
-    """A 64-bit hash of each word's bytes, the same in every document and task."""
+def byte_sums(data: np.ndarray) -> np.ndarray:
+    """Running sums of all bytes, from which the hash of any stretch follows."""
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * _power("up", _BASE, len(data)), out=total[1:])
+    return total
+
+
+def word_hashes(words: Words, total: np.ndarray | None = None) -> np.ndarray:
+    """A 64-bit hash of each word's bytes, the same in every document and task.
+
+    ``total`` are the ``byte_sums`` of the same bytes, for callers that hash more than once.
+    """
     n = len(words.data)
-    total = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[words.data] * _power("up", _BASE, n), out=total[1:])
+    total = byte_sums(words.data) if total is None else total
     unscaled = total[words.end] - total[words.start]
     return mixed(unscaled * _power("down", pow(_BASE, -1, 2**64), n + 1)[words.start])
 
