@@ -74,6 +74,11 @@ def test_language_model_counts_and_beats_single_words(spark):
     assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
 
 
+def test_language_model_of_an_empty_corpus(spark):
+    docs = documents(spark, []).limit(0)
+    assert language_model.score_documents(docs, language_model.train(docs)).count() == 0
+
+
 def test_languages(spark):
     rng = random.Random(2)
     sounds = {"xx": ["kala", "mura", "tavi", "sena"], "yy": ["blor", "gruk", "stem", "dwig"]}

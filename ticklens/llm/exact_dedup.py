@@ -2,10 +2,10 @@
 
 The index starts as one bucket of hashed texts.  While a bucket holds too many
 distinct hashes, the directory doubles and the bucket splits on one more
-leading bit.  Each bucket is then filled by the tasks that own its key range:
-texts with the same hash form a chain, and only equal bytes make a group.
-Copies are combined before the shuffle, so a text that makes up much of the
-corpus reaches its owner once per task.
+leading bit.  Every entry of the index names its bucket, but Spark deals the
+texts out by their hash and bytes, so buckets are no unit of work.  Only equal
+bytes make a group.  Copies are combined before the shuffle, so a text that
+makes up much of the corpus travels once per task.
 """
 
 from __future__ import annotations
