@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticklens.functions.timeutil import MICROS_PER_DAY
 from ticklens.session import materialize
 
 
@@ -46,6 +47,7 @@ def running_totals(
     measure: str,
     step_us: int,
     until: Column | None = None,
+    top: int | None = None,
 ) -> DataFrame:
     """Carry a per-symbol running total across every interval, idle ones included.
 
@@ -58,32 +60,71 @@ def running_totals(
     pass partitioned by symbol, whose rows are already aggregated per window),
     then each row is copied forward with ``explode(sequence(...))`` until the
     symbol's next observed window; no join is needed to fill the gaps.
+
+    With ``top``, for a ``measure`` that is never negative, rows that cannot be
+    among the ``top`` largest totals of their interval are left out before they
+    are copied forward, so idle symbols far from the top cost nothing.
     """
+    total = f"cum_{measure}"
     by_symbol = Window.partitionBy("symbol").orderBy("window_end")
-    # Aggregated rows (symbols x intervals) feed two branches; write them once.
-    per_window = materialize(per_window)
-    if until is None:
-        last = per_window.agg(F.max(F.unix_micros("window_end")).alias("_last"))
-    else:
-        last = per_window.sparkSession.range(1).select(F.unix_micros(until).alias("_last"))
-    df = per_window.select(
+    # Aggregated rows (symbols x intervals traded in) feed several branches; write them once.
+    runs = materialize(per_window.select(
         "symbol",
         F.unix_micros("window_end").alias("_end"),
         F.col(measure),
-        F.sum(measure).over(by_symbol.rowsBetween(Window.unboundedPreceding, 0)).alias(f"cum_{measure}"),
+        F.sum(measure).over(by_symbol.rowsBetween(Window.unboundedPreceding, 0)).alias(total),
         F.unix_micros(F.lead("window_end").over(by_symbol)).alias("_next"),
-    )
+    ))
+    if until is None:
+        last = runs.agg(F.max("_end").alias("_last"))
+    else:
+        last = per_window.sparkSession.range(1).select(F.unix_micros(until).alias("_last"))
     # One row with the last interval end: a proven-size broadcast.
-    df = df.crossJoin(F.broadcast(last))
-    fill_to = F.coalesce(F.col("_next") - F.lit(step_us), F.col("_last"))
-    df = df.where(F.col("_end") <= F.col("_last")).select(
-        "symbol", F.col(measure), f"cum_{measure}", "_end",
-        F.explode(F.sequence(F.col("_end"), F.least(fill_to, F.col("_last")), F.lit(step_us))).alias("_at"),
-    )
+    df = runs.crossJoin(F.broadcast(last)).where(F.col("_end") <= F.col("_last")).select(
+        "symbol", measure, total, "_end", F.col("_end").alias("_from"),
+        F.least(F.coalesce(F.col("_next") - F.lit(step_us), F.col("_last")), F.col("_last")).alias("_to"))
+    if top is not None:
+        df = _near_the_top(df, total, _daily_floors(runs, total, top), step_us)
+    df = df.withColumn("_at", F.explode(F.sequence("_from", "_to", F.lit(step_us))))
     zero = F.lit(0).cast(per_window.schema[measure].dataType)
     return df.select(
         F.timestamp_micros("_at").alias("window_end"),
         "symbol",
         F.when(F.col("_at") == F.col("_end"), F.col(measure)).otherwise(zero).alias(measure),
-        f"cum_{measure}",
+        total,
     )
+
+
+def _day(micros: Column) -> Column:
+    return F.floor(micros / F.lit(MICROS_PER_DAY)).alias("_day")
+
+
+def _daily_floors(runs: DataFrame, total: str, k: int) -> DataFrame:
+    """Per day a total that ``k`` symbols had reached before it began: ``_day, _floor``.
+
+    Totals never fall, so the k-th largest of any interval of the day is at
+    least this.  Only symbols that traded on a day are compared for it; the
+    last window therefore sees one row per day.
+    """
+    reached = runs.groupBy(_day(F.col("_end")), "symbol").agg(F.max(total).alias("_reached"))
+    kth = rank_within(reached, "_day", "_reached", k).groupBy("_day").agg(
+        F.max(F.when(F.col("rank") == k, F.col("_reached"))).alias("_reached"))
+    earlier = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    return kth.select("_day", F.max("_reached").over(earlier).alias("_floor"))
+
+
+def _near_the_top(runs: DataFrame, total: str, floors: DataFrame, step_us: int) -> DataFrame:
+    """The parts of ``runs``, cut by day, whose total reaches the floor of the day."""
+    def reaching(rows: DataFrame) -> DataFrame:
+        # a day without a floor, such as the first, keeps all its rows
+        return rows.join(floors, "_day", "left").where(F.col("_floor").isNull() | (F.col(total) >= F.col("_floor"))).drop("_floor")
+
+    # most runs end here, before they are spread over the days they last
+    near = reaching(runs.withColumn("_day", _day(F.col("_from")))).drop("_day")
+    days = near.withColumn("_day", F.explode(F.sequence(_day(F.col("_from")), _day(F.col("_to")))))
+    # interval ends of a day: the first multiple of the step after _from that is no earlier than midnight
+    midnight = F.col("_day") * F.lit(MICROS_PER_DAY)
+    skipped = F.greatest(F.ceil((midnight - F.col("_from")) / F.lit(step_us)), F.lit(0))
+    cut = reaching(days).withColumn("_to", F.least(F.col("_to"), midnight + F.lit(MICROS_PER_DAY - 1))).withColumn(
+        "_from", F.col("_from") + skipped * F.lit(step_us))
+    return cut.where(F.col("_from") <= F.col("_to")).drop("_day")

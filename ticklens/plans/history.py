@@ -51,16 +51,19 @@ def top_profit_of(ticks: DataFrame, length_min: int = L, slide_min: int = S,
 
 
 def running_volume_of(ticks: DataFrame, length_min: int = L, time_col: str = "event_time",
-                      offset_min: int = 0) -> DataFrame:
-    """window_end, symbol, exact x_volume and cum_x_volume, idle intervals carried forward."""
+                      offset_min: int = 0, top: int | None = None) -> DataFrame:
+    """window_end, symbol, exact x_volume and cum_x_volume, idle intervals carried forward.
+
+    With ``top``, rows that cannot be among that many leaders of their interval may be missing.
+    """
     per_window = windows.window_volume(ticks, length_min, time_col, offset_min).select(
         "window_end", "symbol", "x_volume")
-    return rankings.running_totals(per_window, "x_volume", minutes(length_min))
+    return rankings.running_totals(per_window, "x_volume", minutes(length_min), top=top)
 
 
 def volume_ranking_of(ticks: DataFrame, length_min: int = L, k: int | None = None,
                       time_col: str = "event_time") -> DataFrame:
-    ranked = rankings.rank_within(running_volume_of(ticks, length_min, time_col), "window_end", "cum_x_volume", k)
+    ranked = rankings.rank_within(running_volume_of(ticks, length_min, time_col, top=k), "window_end", "cum_x_volume", k)
     return ranked.select("window_end", "rank", "symbol", to_double(F.col("cum_x_volume")).alias("cum_volume"))
 
 
@@ -140,7 +143,7 @@ def top_volume(spark: SparkSession, folder: str, length_min: int = L, k: int = T
 
 def volume_pick(spark: SparkSession, folder: str, length_min: int = L) -> DataFrame:
     """The cumulative-volume leader at every interval: window_end, symbol, cum_volume."""
-    run = running_volume_of(price_ticks(spark, folder), length_min)
+    run = running_volume_of(price_ticks(spark, folder), length_min, top=1)
     best = rankings.best_per_group(run, "window_end", "cum_x_volume", ["cum_x_volume"])
     return best.select("window_end", "symbol", to_double(F.col("cum_x_volume")).alias("cum_volume"))
 
