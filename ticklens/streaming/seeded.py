@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ticklens.functions import messages as M
 from ticklens.functions.exact import exact, to_double
 from ticklens.operators import records as R
-from ticklens.streaming.jobs import TEN_MINUTE_TRIGGER, _fs, _start, start_quarantine, top_volume_totals
+from ticklens.streaming.jobs import _fs, start_running_volume
 
 CUTOVER_SCHEMA = "topic string, partition int, cutover long"
 TOTALS_SCHEMA = "symbol string, x_history decimal(38,8)"
@@ -81,15 +81,10 @@ def start_seeded_volume(records: DataFrame, history: DataFrame, board_path: str,
     totals = _saved(lambda: _history_totals(history, saved), f"{checkpoint_root}/history", TOTALS_SCHEMA, spark)
     fresh = _side(records, saved, False)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        seeded_board(totals, batch).write.mode("overwrite").parquet(board_path)
+    def publish(live: DataFrame) -> None:
+        seeded_board(totals, live).write.mode("overwrite").parquet(board_path)
 
-    return [
-        _start(top_volume_totals(fresh), "seeded_volume", f"{checkpoint_root}/totals", trigger or TEN_MINUTE_TRIGGER,
-               mode="complete", batch_writer=write),
-        start_quarantine(fresh, quarantine_path, f"{checkpoint_root}/quarantine", M.VOLUME_REQUIRED,
-                         check_timestamp=False, trigger=trigger or TEN_MINUTE_TRIGGER),
-    ]
+    return [start_running_volume(fresh, quarantine_path, checkpoint_root, publish, trigger)]
 
 
 def read_board(spark: SparkSession, board_path: str) -> DataFrame:
