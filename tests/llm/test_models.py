@@ -7,12 +7,14 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import documents, lower, odd_texts, sentence, words
 from ticklens.llm import language, language_model, packing, token_counts, toxicity
+from ticklens.llm.words import whole_groups
 
 
 @pytest.fixture(scope="module")
@@ -74,6 +76,17 @@ def test_language_model_counts_and_beats_single_words(spark):
     assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
 
 
+def test_small_batches_are_joined_without_cutting_groups():
+    keys = np.sort(np.random.default_rng(6).integers(0, 90, 1000))
+    batches = [pa.RecordBatch.from_arrays([pa.array(keys[a:a + 7]), pa.array(np.arange(a, min(a + 7, 1000)))], ["key", "place"])
+               for a in range(0, 1000, 7)]
+    for rows in (1, 50, 300, 5000):
+        groups = list(whole_groups(batches, rows))
+        assert np.concatenate([places for _, places in groups]).tolist() == list(range(1000))
+        assert all(a[-1] < b[0] for (a, _), (b, _) in zip(groups, groups[1:]))
+        assert all(len(found) >= rows for found, _ in groups[:-1]) and len(groups) <= 1000 // rows + 1
+
+
 def test_language_model_of_an_empty_corpus(spark):
     docs = documents(spark, []).limit(0)
     assert language_model.score_documents(docs, language_model.train(docs)).count() == 0

@@ -34,6 +34,8 @@ STRENGTH = 1.0
 SHARED_CELLS = 1 << 23
 FOLDS = 7
 HELD_ENTRIES = 2_000_000
+#: Customers are seated for so many rows at once, since each step of a sweep costs as much for a few rows as for thousands.
+SEATED_ROWS = 1 << 18
 
 _END = np.uint64(0x5E5E5E5E5E5E5E5E)
 
@@ -153,7 +155,7 @@ def parent_probability(customers: np.ndarray, tables: np.ndarray, state: Restaur
 def sweep_totals(batches: Iterable[pa.RecordBatch], n_contexts: int, state: Restaurants | None) -> Iterator[pa.RecordBatch]:
     """Sums over this task's words: by context, then for the parent; before the first sweep the plain counts."""
     sums = np.zeros(1)
-    for words, contexts, counts in whole_groups(batches):
+    for words, contexts, counts in whole_groups(batches, SEATED_ROWS):
         if state is None:
             first = np.flatnonzero(np.concatenate([[True], words[1:] != words[:-1]]))
             spread = np.diff(np.append(first, len(words)))
@@ -171,7 +173,7 @@ def word_probabilities(batches: Iterable[pa.RecordBatch], state: Restaurants) ->
     The last totals of ``state`` belong to the last seating, so sweep s is read with the totals of s + 1.
     """
     kept = range(BURN_IN, len(state.tables) - 1)
-    for words, contexts, counts in whole_groups(batches):
+    for words, contexts, counts in whole_groups(batches, SEATED_ROWS):
         first, place, seatings = seat_words(words, contexts, counts, state._replace(tables=state.tables[:-1]))
         own, parents = np.zeros(len(words)), []
         for sweep in kept:

@@ -149,17 +149,23 @@ def covered(n: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.cumsum(steps)[:n] > 0
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
-    """Columns of consecutive batches sorted by the first, cut only where its value changes."""
+def whole_groups(batches: Iterable[pa.RecordBatch], rows: int = 1) -> Iterator[tuple[np.ndarray, ...]]:
+    """Columns of consecutive batches sorted by the first, cut only where its value changes.
+
+    Small batches are joined until there are at least ``rows`` rows, as far as there are more.
+    """
     held: list[tuple[np.ndarray, ...]] = []
+    n = 0
     for batch in batches:
         columns = tuple(c.to_numpy(zero_copy_only=False) for c in batch.columns)
         if not len(columns[0]):
             continue
         cut = int(np.searchsorted(columns[0], columns[0][-1], "left"))
-        if cut or (held and held[-1][0][-1] != columns[0][0]):
+        if n + cut >= rows and (cut or (held and held[-1][0][-1] != columns[0][0])):
             yield tuple(np.concatenate(c) for c in zip(*held, tuple(c[:cut] for c in columns)))
-            held = []
-        held.append(tuple(c[cut:] for c in columns))
+            held, n = [], 0
+            columns = tuple(c[cut:] for c in columns)
+        held.append(columns)
+        n += len(columns[0])
     if held:
         yield tuple(np.concatenate(c) for c in zip(*held))
