@@ -76,6 +76,23 @@ def test_language_model_counts_and_beats_single_words(spark):
     assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
 
 
+@pytest.mark.parametrize("shared", [1, 1 << 23])
+def test_language_model_learns_from_every_preceding_word(spark, monkeypatch, shared):
+    monkeypatch.setattr(language_model, "SHARED", shared)
+    rng = random.Random(7)
+    # made-up words: each of 200 rare ones is always followed by its own partner
+    texts = [" ".join(f"left{k} right{k}" for k in rng.choices(range(200), k=40)) for _ in range(60)]
+    model = language_model.train(documents(spark, texts))
+    asked = [f"left{k} right{k + other}" for other in (0, 1) for k in range(0, 200, 2)]
+    scores = {r.doc_id: r.score for r in language_model.score_documents(documents(spark, asked), model).collect()}
+    assert all(scores[i] > scores[i + 100] + 1 for i in range(100))
+    words = model.words.agg(F.sum("share"), F.sum("n"), F.sum("strength")).first()
+    # in every restaurant the probabilities of all words, and of one never seen, add up to one
+    assert math.isclose(words[0] + model.unknown, 1, rel_tol=1e-9)
+    own = model.pairs.agg(F.sum("own")).first()[0]
+    assert math.isclose(own + words[2], words[1] + language_model.STRENGTH * model.n_words, rel_tol=1e-9)
+
+
 def test_small_batches_are_joined_without_cutting_groups():
     keys = np.sort(np.random.default_rng(6).integers(0, 90, 1000))
     batches = [pa.RecordBatch.from_arrays([pa.array(keys[a:a + 7]), pa.array(np.arange(a, min(a + 7, 1000)))], ["key", "place"])

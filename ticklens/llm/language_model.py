@@ -1,15 +1,13 @@
 """A hierarchical Pitman-Yor language model over words.
 
-The words that follow a frequent word sit in that word's restaurant: each word
-is predicted from the latest frequent word before it.  How many words count as
-frequent grows with the corpus, as the fourth root of its tokens.  All context
-restaurants share one parent, which shares the uniform distribution over the
-vocabulary.  Gibbs sweeps seat the customers of every restaurant anew,
-given the others; predictive probabilities are averages over the last sweeps.
-
-Given the totals of each restaurant, the seating of one word depends on no
-other word.  So a sweep is one pass over a table grouped by word, and only the
-totals, a few numbers per context, travel between sweeps.
+The words that follow a word sit in that word's restaurant: each word is
+predicted from the one before it, whichever that is.  All these restaurants
+share one parent, which shares the uniform distribution over the vocabulary.
+Gibbs sweeps seat the customers of every restaurant anew, given the others;
+predictive probabilities are built from averages over the last sweeps.
+
+A pair of neighbours that occurs once sits at one table for certain.  So sweeps
+move only pairs that occur more often, joined with the totals of both words.
 """
 
 from __future__ import annotations
@@ -20,18 +18,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklens.llm.sampling import held_out
 from ticklens.llm.tables import written
-from ticklens.llm.words import SPACES, mixed, split_words, text_slices, whole_groups, word_hashes
+from ticklens.llm.words import SPACES, mixed, split_words, text_slices, word_hashes
 
 SWEEPS = 5
 BURN_IN = 2
 STRENGTH = 1.0
-#: The most frequent words are scored from a shared table of so many words times contexts; other words are joined.
-SHARED_CELLS = 1 << 23
+#: Words and pairs that make up at least one in so many tokens are scored from shared tables; others are joined.
+SHARED = 1 << 23
 FOLDS = 7
 HELD_ENTRIES = 2_000_000
 #: Customers are seated for so many rows at once, since each step of a sweep costs as much for a few rows as for thousands.
@@ -42,40 +40,36 @@ _END = np.uint64(0x5E5E5E5E5E5E5E5E)
 
 class Tokens(NamedTuple):
     word: np.ndarray  # hash
-    context: np.ndarray  # 0: no frequent word before
+    context: np.ndarray  # hash of the word before; a text follows an end
     first: np.ndarray
 
 
-def read_tokens(texts: pa.Array, frequent: np.ndarray) -> Tokens:
-    """Lower-cased words and one end per text, each with the latest frequent word before it."""
+def read_tokens(texts: pa.Array) -> Tokens:
+    """Lower-cased words and one end per text, each with the one before it."""
     words = split_words(texts, SPACES, lower=True)
     hashes = np.insert(word_hashes(words), words.first[1:], _END)
-    first = words.first + np.arange(len(words.first))
-    if not len(frequent) or not len(hashes):
-        return Tokens(hashes, np.zeros(len(hashes), np.int64), first)
-    place = np.minimum(np.searchsorted(frequent, hashes), len(frequent) - 1)
-    latest = np.where(frequent[place] == hashes, np.arange(1, len(hashes) + 1), 0)
-    latest = np.concatenate([[0], np.maximum.accumulate(latest)[:-1]])
-    inside = latest > np.repeat(first[:-1], np.diff(first))
-    return Tokens(hashes, np.where(inside, place[latest - 1] + 1, 0), first)
-
-
-def pair_sums(words: np.ndarray, contexts: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
-    """Each distinct word and context once, with its sum (by default: how often it is there)."""
-    if counts is None and not contexts.any():
-        # sorting the words themselves is much cheaper than sorting their places
-        words, sums = np.unique(words, return_counts=True)
-        return words, np.zeros(len(words), np.int32), sums
-    keys = mixed(words ^ mixed(contexts.astype(np.uint64) + np.uint64(1)))
-    if counts is None:
-        _, example, sums = np.unique(keys, return_index=True, return_counts=True)
-    else:
-        _, example, place = np.unique(keys, return_index=True, return_inverse=True)
-        sums = np.bincount(place, counts).astype(np.int64)
-    return words[example], contexts[example].astype(np.int32), sums
-
-
-def count_customers(batches: Iterable[pa.RecordBatch], frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
+    return Tokens(hashes, np.concatenate([[_END], hashes[:-1]]), words.first + np.arange(len(words.first)))
+
+
+def pair_keys(words: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    """One number for both hashes; ``pair_key`` is the same for columns."""
+    return words ^ (contexts << np.uint64(1) | contexts >> np.uint64(63))
+
+
+def pair_key() -> Column:
+    context = F.col("context")
+    return F.col("word").bitwiseXOR(F.shiftleft(context, 1).bitwiseOR(F.shiftrightunsigned(context, 63)))
+
+
+def pair_sums(words: np.ndarray, contexts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each distinct word and context once, with the sum of its counts."""
+    keys = pair_keys(words, contexts)
+    order = np.argsort(keys)
+    first = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
+    return words[order[first]], contexts[order[first]], np.add.reduceat(counts[order], first)
+
+
+def count_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows ``word, context, n``, summed within a task as far as memory allows."""
     held: list[tuple[np.ndarray, ...]] = []
 
@@ -83,11 +77,12 @@ def count_customers(batches: Iterable[pa.RecordBatch], frequent: np.ndarray) ->
         return pair_sums(*(np.concatenate(column) for column in zip(*held)))
 
     def rows(words: np.ndarray, contexts: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(contexts), pa.array(counts)], ["word", "context", "n"])
+        return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(contexts.view(np.int64)), pa.array(counts)],
+                                          ["word", "context", "n"])
 
     for batch in text_slices(batches):
-        tokens = read_tokens(batch["text"], frequent)
-        held.append(pair_sums(tokens.word, tokens.context))
+        tokens = read_tokens(batch["text"])
+        held.append(pair_sums(tokens.word, tokens.context, np.ones(len(tokens.word), np.int64)))
         if sum(len(words) for words, *_ in held) > HELD_ENTRIES:
             held = [summed()]
             if len(held[0][0]) > HELD_ENTRIES // 2:
@@ -96,17 +91,6 @@ def count_customers(batches: Iterable[pa.RecordBatch], frequent: np.ndarray) ->
         yield rows(*summed())
 
 
-class Restaurants(NamedTuple):
-    """What all restaurants have in common; ``tables`` and the parent's totals have one row per sweep."""
-
-    customers: np.ndarray  # by context
-    tables: np.ndarray  # sweeps x contexts
-    parent: np.ndarray  # sweeps x (customers, tables)
-    n_words: int
-    discount: float
-    parent_discount: float
-
-
 def sit_down(customers: np.ndarray, opens: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
     """Seat the customers of each dish one after another; the number of tables they take.
 
@@ -125,143 +109,168 @@ def sit_down(customers: np.ndarray, opens: np.ndarray, discount: float, rng: np.
     return tables
 
 
-def seat_words(words: np.ndarray, contexts: np.ndarray, counts: np.ndarray, state: Restaurants) -> tuple:
-    """Run as many sweeps as ``state`` has totals for; returns the seating after each.
+def seat_customers(batches: Iterable[pa.RecordBatch], discount: float, sweep: int) -> Iterator[pa.RecordBatch]:
+    """Replace ``tables`` by a new seating of ``customers``; ``opens`` is the weight of a new table."""
+    held: list[pa.RecordBatch] = []
 
-    Every run of a task draws the same numbers, so sweeps need not be stored.
-    """
-    first = np.flatnonzero(np.concatenate([[True], words[1:] != words[:-1]]))
-    place = np.cumsum(np.concatenate([[0], words[1:] != words[:-1]]))
-    tables, parent_tables = np.ones(len(words), np.int64), np.ones(len(first), np.int64)
-    seatings = []
-    for sweep in range(len(state.tables)):
-        rng = np.random.default_rng([int(words[0] & np.int64(2**62 - 1)), sweep])
-        served = parent_probability(np.add.reduceat(tables, first), parent_tables, state, sweep)
-        opens = (STRENGTH + state.discount * state.tables[sweep][contexts]) * served[place]
-        tables = sit_down(counts, opens, state.discount, rng)
-        at_parent = np.add.reduceat(tables, first)
-        new = (STRENGTH + state.parent_discount * state.parent[sweep][1]) / (state.n_words + 1)
-        parent_tables = sit_down(at_parent, np.full(len(first), new), state.parent_discount, rng)
-        seatings.append((tables, at_parent, parent_tables))
-    return first, place, seatings
-
-
-def parent_probability(customers: np.ndarray, tables: np.ndarray, state: Restaurants, sweep: int) -> np.ndarray:
-    all_customers, all_tables = state.parent[sweep]
-    uniform = (STRENGTH + state.parent_discount * all_tables) / (state.n_words + 1)
-    return (customers - state.parent_discount * tables + uniform) / (STRENGTH + all_customers)
-
-
-def sweep_totals(batches: Iterable[pa.RecordBatch], n_contexts: int, state: Restaurants | None) -> Iterator[pa.RecordBatch]:
-    """Sums over this task's words: by context, then for the parent; before the first sweep the plain counts."""
-    sums = np.zeros(1)
-    for words, contexts, counts in whole_groups(batches, SEATED_ROWS):
-        if state is None:
-            first = np.flatnonzero(np.concatenate([[True], words[1:] != words[:-1]]))
-            spread = np.diff(np.append(first, len(words)))
-            sums = sums + [*np.bincount(contexts, counts, n_contexts), *np.bincount(contexts, minlength=n_contexts), len(first),
-                           (counts == 1).sum(), (counts == 2).sum(), (spread == 1).sum(), (spread == 2).sum()]
-        else:
-            tables, at_parent, parent_tables = seat_words(words, contexts, counts, state)[2][-1]
-            sums = sums + [*np.bincount(contexts, tables, n_contexts), at_parent.sum(), parent_tables.sum()]
-    yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(sums))), pa.array(sums)], ["i", "x"])
-
-
-def word_probabilities(batches: Iterable[pa.RecordBatch], state: Restaurants) -> Iterator[pa.RecordBatch]:
-    """Per word its count, its probability in each context that knows it, and its share of what others leave.
-
-    The last totals of ``state`` belong to the last seating, so sweep s is read with the totals of s + 1.
-    """
-    kept = range(BURN_IN, len(state.tables) - 1)
-    for words, contexts, counts in whole_groups(batches, SEATED_ROWS):
-        first, place, seatings = seat_words(words, contexts, counts, state._replace(tables=state.tables[:-1]))
-        own, parents = np.zeros(len(words)), []
-        for sweep in kept:
-            tables, at_parent, parent_tables = seatings[sweep]
-            parents.append(parent_probability(at_parent, parent_tables, state, sweep + 1))
-            own += (counts - state.discount * tables) / (STRENGTH + state.customers[contexts]) / len(kept)
-        cuts = pa.array(np.append(first, len(words)).astype(np.int32))
-        shares = pa.array(np.column_stack(parents).ravel())
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(words[first]), pa.array(np.add.reduceat(counts, first)),
-             pa.ListArray.from_arrays(pa.array(np.arange(len(first) + 1, dtype=np.int32) * len(kept)), shares),
-             pa.ListArray.from_arrays(cuts, pa.array(contexts.astype(np.int32))), pa.ListArray.from_arrays(cuts, pa.array(own))],
-            ["word", "n", "parent", "contexts", "own"])
+    def seated() -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(held).combine_chunks()
+        customers, opens = rows["customers"].to_numpy(), rows["opens"].to_numpy()
+        rng = np.random.default_rng([sweep, int(rows["word"][0].as_py()) & (2**62 - 1), len(customers)])
+        at = rows.schema.get_field_index("tables")
+        yield from rows.set_column(at, "tables", pa.array(sit_down(customers, opens, discount, rng))).to_batches()
+
+    for batch in batches:
+        held.append(batch)
+        if sum(b.num_rows for b in held) >= SEATED_ROWS:
+            yield from seated()
+            held = []
+    if sum(b.num_rows for b in held):
+        yield from seated()
 
 
 class Model(NamedTuple):
-    words: DataFrame  # word, n, parent, contexts, own
-    frequent: np.ndarray
-    backing: np.ndarray  # kept sweeps x contexts: what a context leaves to its parent
-    unknown: np.ndarray  # kept sweeps: the parent's probability of a word never seen
+    words: DataFrame  # word, n, strength: what it leaves to the parent as a context, share: its probability there
+    pairs: DataFrame  # pair, n, own: customers less the discounts of their tables
+    unknown: float  # the parent's probability of a word never seen
     n_tokens: int
     n_words: int
 
 
+def seat(rows: DataFrame, discount: float, sweep: int, name: str) -> DataFrame:
+    return written(rows.mapInArrow(partial(seat_customers, discount=discount, sweep=sweep), rows.schema).drop("opens"), name)
+
+
 def train(docs: DataFrame) -> Model:
     """Learn from every text of ``docs``; null counts as empty."""
-    counted = docs.select("text").mapInArrow(partial(count_customers, frequent=np.empty(0, np.uint64)), "word long, context int, n long")
-    vocabulary = written(counted.groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
-    n_tokens = vocabulary.agg(F.sum("n")).first()[0] or 0
-    often = vocabulary.where(F.col("word") != int(_END.view(np.int64))).orderBy(F.desc("n"), "word").limit(round(n_tokens ** 0.25)).toPandas()
-    frequent = np.sort(often["word"].to_numpy(np.int64).view(np.uint64))
-    # counts are summed within tasks before, so a frequent word has few rows
-    customers = written(docs.select("text").mapInArrow(partial(count_customers, frequent=frequent), "word long, context int, n long")
-                        .repartition("word").groupBy("word", "context").agg(F.sum("n").alias("n")).sortWithinPartitions("word"), "customers")
-
-    k = len(frequent) + 1
-
-    def totals(state: Restaurants | None, n: int) -> np.ndarray:
-        out = np.zeros(n)
-        for row in customers.mapInArrow(partial(sweep_totals, n_contexts=k, state=state), "i long, x double").groupBy("i").agg(F.sum("x").alias("x")).collect():
-            out[row.i] = row.x
-        return out
-
-    counts = totals(None, 2 * k + 5)
-    n_words, once, twice, alone, pairs = counts[2 * k:]
-    state = Restaurants(counts[:k], counts[None, k:2 * k], np.array([[counts[k:2 * k].sum(), n_words]]), int(n_words),
-                        (once + 1) / (once + 2 * twice + 2), (alone + 1) / (alone + 2 * pairs + 2))
-    for _ in range(SWEEPS):
-        new = totals(state, k + 2)
-        state = state._replace(tables=np.vstack([state.tables, new[:k]]), parent=np.vstack([state.parent, new[k:]]))
-    words = written(customers.mapInArrow(partial(word_probabilities, state=state),
-                                         "word long, n long, parent array<double>, contexts array<int>, own array<double>"), "words")
-    backing = (STRENGTH + state.discount * state.tables[BURN_IN + 1:]) / (STRENGTH + state.customers)
-    unknown = np.array([parent_probability(0, 0, state, s + 1) for s in range(BURN_IN, SWEEPS)])
-    return Model(words, frequent, backing, unknown, int(counts[:k].sum()), int(n_words))
-
-
-class SharedWords(NamedTuple):
-    word: np.ndarray  # sorted
-    base: np.ndarray
-    score: np.ndarray  # words x contexts
-
-
-def score_common(batches: Iterable[pa.RecordBatch], frequent: np.ndarray, shared: SharedWords) -> Iterator[pa.RecordBatch]:
-    """One row per document with the sums over its common words, and one for each other word."""
+    n = F.col("n")
+    counted = docs.select("text").mapInArrow(count_pairs, "word long, context long, n long")
+    customers = written(counted.groupBy("word", "context").agg(F.sum("n").alias("n")), "customers")
+    # every word is as often a context as it occurs; each pair starts with one table
+    words = written(
+        customers.groupBy("word").agg(F.sum("n").alias("n"), F.count("n").alias("customers"), F.count_if(n == 1).alias("once"))
+        .join(customers.groupBy(F.col("context").alias("word")).agg(F.count("n").alias("seated"), F.count_if(n == 1).alias("seated_once")), "word"),
+        "words")
+    pairs = customers.agg(F.count_if(n == 1), F.count_if(n == 2)).first()
+    n_tokens, n_words, alone, two = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n"), F.count_if(F.col("customers") == 1),
+                                              F.count_if(F.col("customers") == 2)).first()
+    discount, parent_discount = (pairs[0] + 1) / (pairs[0] + 2 * pairs[1] + 2), (alone + 1) / (alone + 2 * two + 2)
+
+    # words that occur once keep their one table everywhere, so only the others take part in sweeps
+    single = words.where(n == 1).count()
+    active = words.where(n > 1).withColumns({"tables": F.lit(1).cast("long"), "kept_share": F.lit(0.0), "kept_seated": F.lit(0.0)})
+    seating = customers.where(n > 1).select("word", "context", n.alias("customers"), F.lit(1).cast("long").alias("tables"), F.lit(0).cast("long").alias("kept"))
+    kept, single_share, unknown = SWEEPS - BURN_IN, 0.0, 0.0
+
+    def parent(all_customers: int, all_tables: int) -> tuple[float, float]:
+        """The parent's probability of a word never seen, and what one customer weighs."""
+        weight = 1 / (STRENGTH + all_customers)
+        return (STRENGTH + parent_discount * all_tables) / (n_words + 1) * weight, weight
+
+    def totals() -> tuple[float, float]:
+        found = active.agg(F.coalesce(F.sum("customers"), F.lit(0)), F.coalesce(F.sum("tables"), F.lit(0))).first()
+        return parent(found[0] + single, found[1] + single)
+
+    new, weight = totals()
+    for sweep in range(SWEEPS):
+        share = (F.col("customers") - parent_discount * F.col("tables")) * weight + new
+        served = active.select("word", share.alias("share"))
+        leaves = active.select(F.col("word").alias("context"), (STRENGTH + discount * F.col("seated")).alias("strength"))
+        seating = seat(seating.join(leaves, "context").join(served, "word")
+                       .select("word", "context", "customers", "tables", "kept", (F.col("strength") * F.col("share")).alias("opens")),
+                       discount, sweep, "seating")
+        if sweep >= BURN_IN:
+            seating = seating.withColumn("kept", F.col("kept") + F.col("tables"))
+        at_parent = seating.groupBy("word").agg(F.sum("tables").alias("more"))
+        at_context = seating.groupBy(F.col("context").alias("word")).agg(F.sum("tables").alias("more_seated"))
+        active = active.join(at_parent, "word", "left").join(at_context, "word", "left").select(
+            "word", "n", (F.col("once") + F.coalesce("more", F.lit(0))).alias("customers"), "once",
+            (F.col("seated_once") + F.coalesce("more_seated", F.lit(0))).alias("seated"), "seated_once", "tables", "kept_share", "kept_seated",
+            F.lit(new / weight).alias("opens"))
+        active = seat(active, parent_discount, sweep, "words")
+        new, weight = totals()
+        if sweep >= BURN_IN:
+            share = (F.col("customers") - parent_discount * F.col("tables")) * weight + new
+            active = active.withColumns({"kept_share": F.col("kept_share") + share / kept, "kept_seated": F.col("kept_seated") + F.col("seated") / kept})
+            single_share, unknown = single_share + ((1 - parent_discount) * weight + new) / kept, unknown + new / kept
+    ready = active.select("word", "n", (STRENGTH + discount * F.col("kept_seated")).alias("strength"), F.col("kept_share").alias("share"))
+    others = words.where(n == 1).select("word", "n", F.lit(STRENGTH + discount).alias("strength"), F.lit(single_share).alias("share"))
+    own = seating.select(pair_key().alias("pair"), F.col("customers").alias("n"), (F.col("customers") - discount / kept * F.col("kept")).alias("own"))
+    return Model(ready.union(others), own.union(customers.where(n == 1).select(pair_key(), "n", F.lit(1 - discount))), unknown, n_tokens, n_words)
+
+
+class Shared(NamedTuple):
+    """What the most frequent words and pairs are scored from, sorted by hash."""
+
+    word: np.ndarray
+    n: np.ndarray
+    strength: np.ndarray
+    share: np.ndarray
+    pair: np.ndarray
+    own: np.ndarray
+
+
+def find(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each wanted number among the sorted known ones, and whether it is there."""
+    if not len(known):
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+    place = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+    return place, known[place] == wanted
+
+
+def find_words(tokens: Tokens, shared: Shared) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places of each token and of the one before it, and whether both are shared."""
+    place, there = find(shared.word, tokens.word)
+    end, end_there = find(shared.word, np.array([_END]))
+    return place, np.concatenate([end, place[:-1]]), there & np.concatenate([end_there, there[:-1]])
+
+
+def score_common(batches: Iterable[pa.RecordBatch], shared: Shared, divisor: float) -> Iterator[pa.RecordBatch]:
+    """One row per document with sums over its common words, and one for each other pair of common words.
+
+    The probability of a word is (own + backing) / (strength + customers); here
+    all of it is known but ``own``, which is the pair's.
+    """
     for batch in text_slices(batches):
-        tokens = read_tokens(batch["text"], frequent)
-        place = np.minimum(np.searchsorted(shared.word, tokens.word), max(len(shared.word) - 1, 0))
-        common = shared.word[place] == tokens.word if len(shared.word) else np.zeros(len(place), bool)
-        zero = np.zeros(len(place))
-        base, score = zero.copy(), zero
-        base[common] = shared.base[place[common]]
-        score[common] = shared.score[place[common], tokens.context[common]]
-        sums = [np.add.reduceat(x, tokens.first[:-1]) for x in (base, score, common.astype(np.int64))]
-        rare = np.flatnonzero(~common)
-        ids = batch["doc_id"]
-        document = np.repeat(np.arange(len(ids)), np.diff(tokens.first))[rare]
-        none, n = np.zeros(len(rare)), len(ids)
-        # document rows get a key that spreads them over all tasks; context -1 keeps them from meeting a word
-        keys = mixed(np.arange(n, dtype=np.uint64) + tokens.word[tokens.first[:-1]])
+        tokens = read_tokens(batch["text"])
+        place, before, common = find_words(tokens, shared)
+        at = np.flatnonzero(common)
+        place, before = place[at], before[at]
+        backing = shared.strength[before] * shared.share[place]
+        keys = pair_keys(tokens.word[at], tokens.context[at])
+        pair, found = find(shared.pair, keys)
+        base, score = np.zeros(len(common)), np.zeros(len(common))
+        base[at] = np.log10((shared.n[place] + 1) / divisor)
+        score[at] = -np.log10(STRENGTH + shared.n[before])
+        score[at[found]] += np.log10(shared.own[pair[found]] + backing[found])
+        sums = [np.add.reduceat(x, tokens.first[:-1]) for x in (common.astype(np.int64), base, score)]
+        ids, n, rare = batch["doc_id"], batch.num_rows, np.flatnonzero(~found)
+        document = np.repeat(np.arange(n), np.diff(tokens.first))[at[rare]]
+        # document rows get a key that spreads them over all tasks
+        spread = mixed(np.arange(n, dtype=np.uint64) + tokens.word[tokens.first[:-1]])
         yield pa.RecordBatch.from_arrays(
-            [pa.concat_arrays([ids, ids.take(pa.array(document))]),
-             pa.array(np.concatenate([keys, tokens.word[rare]]).view(np.int64)),
-             pa.array(np.concatenate([np.full(n, -1), tokens.context[rare]]).astype(np.int32)),
-             pa.array(np.concatenate([np.diff(tokens.first), np.zeros(len(rare), np.int64)])),
-             pa.array(np.concatenate([sums[2], np.zeros(len(rare), np.int64)])),
-             pa.array(np.concatenate([sums[0], none])), pa.array(np.concatenate([sums[1], none]))],
-            ["doc_id", "word", "context", "n_tokens", "n_known", "base", "score"])
+            [pa.concat_arrays([ids, ids.take(pa.array(document))]), pa.array(np.concatenate([spread, keys[rare]]).view(np.int64)),
+             pa.concat_arrays([pa.nulls(n, pa.float32()), pa.array(backing[rare].astype(np.float32))]),
+             *(pa.array(np.concatenate([x, np.zeros(len(rare), x.dtype)])) for x in (np.diff(tokens.first), *sums))],
+            ["doc_id", "pair", "backing", "n_tokens", "n_known", "base", "score"])
+
+
+def rare_tokens(batches: Iterable[pa.RecordBatch], shared: Shared) -> Iterator[pa.RecordBatch]:
+    """The tokens that ``score_common`` leaves out."""
+    for batch in text_slices(batches):
+        tokens = read_tokens(batch["text"])
+        rare = np.flatnonzero(~find_words(tokens, shared)[2])
+        document = np.repeat(np.arange(batch.num_rows), np.diff(tokens.first))[rare]
+        yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(document)), pa.array(tokens.word[rare].view(np.int64)),
+                                          pa.array(tokens.context[rare].view(np.int64))], ["doc_id", "word", "context"])
+
+
+def share_frequent(model: Model) -> Shared:
+    often = F.col("n") * SHARED >= model.n_tokens
+    words, pairs = model.words.where(often).toArrow(), model.pairs.where(often & (F.col("n") > 1)).select("pair", "own").toArrow()
+    word, pair = words["word"].to_numpy().view(np.uint64), pairs["pair"].to_numpy().view(np.uint64)
+    by_word, by_pair = np.argsort(word), np.argsort(pair)
+    return Shared(word[by_word], *(words[c].to_numpy()[by_word] for c in ("n", "strength", "share")), pair[by_pair], pairs["own"].to_numpy()[by_pair])
 
 
 def score_documents(docs: DataFrame, model: Model) -> DataFrame:
@@ -271,35 +280,24 @@ def score_documents(docs: DataFrame, model: Model) -> DataFrame:
     ``base_score`` that of single words with one added to each count.  Null and
     empty texts are an end alone.  Rows that repeat a doc_id are scored as one.
     """
-    n_contexts = len(model.frequent) + 1
-    common = model.words.where(F.col("n") * (SHARED_CELLS // n_contexts) >= model.n_tokens).orderBy("word").toPandas()
-    common = common.iloc[np.argsort(common["word"].to_numpy(np.int64).view(np.uint64))]
-    divisor = model.n_tokens + model.n_words + 1
-    parent = np.array(common["parent"].tolist(), float).reshape(len(common), len(model.backing))
-    table = parent @ model.backing / len(model.backing) if len(common) else np.zeros((0, n_contexts))
-    sizes = common["contexts"].map(len).to_numpy(np.int64)
-    if len(common):
-        table[np.repeat(np.arange(len(common)), sizes), np.concatenate(common["contexts"].tolist())] += np.concatenate(common["own"].tolist())
-    shared = SharedWords(common["word"].to_numpy(np.int64).view(np.uint64), np.log10((common["n"].to_numpy(float) + 1) / divisor),
-                         np.log10(table).astype(np.float32))
-    sent = docs.sparkSession.sparkContext.broadcast(shared)
-    frequent = model.frequent
-    rows = docs.select("doc_id", "text").mapInArrow(
-        lambda batches: score_common(batches, frequent, sent.value),
-        "doc_id long, word long, context int, n_tokens long, n_known long, base double, score double")
-    found = rows.join(model.words, "word", "left")
-    backing = F.array(*[F.array(*[F.lit(float(x)) for x in row]) for row in model.backing.T / len(model.backing)])
-    unknown = F.array(*[F.lit(float(x)) for x in model.unknown])
-    left_over = F.aggregate(F.zip_with(F.coalesce("parent", unknown), F.get(backing, F.col("context")), lambda p, b: p * b),
-                            F.lit(0.0), lambda a, b: a + b)
-    own = F.coalesce(F.get("own", F.array_position("contexts", F.col("context")).cast("int") - 1), F.lit(0.0))
-    rare = F.col("context") >= 0
+    divisor = float(model.n_tokens + model.n_words + 1)
+    sent = docs.sparkSession.sparkContext.broadcast(share_frequent(model))
+    texts, none = docs.select("doc_id", "text"), F.lit(0.0)
+    common = texts.mapInArrow(lambda batches: score_common(batches, sent.value, divisor),
+                              "doc_id long, pair long, backing float, n_tokens long, n_known long, base double, score double")
+    before = model.words.select(F.col("word").alias("context"), F.col("n").alias("customers"), "strength")
+    rare = (texts.mapInArrow(lambda batches: rare_tokens(batches, sent.value), "doc_id long, word long, context long")
+            .join(model.words.drop("strength"), "word", "left").join(before, "context", "left")
+            .select("doc_id", pair_key().alias("pair"),
+                    (F.coalesce("strength", F.lit(STRENGTH)) * F.coalesce("share", F.lit(model.unknown))).cast("float").alias("backing"),
+                    F.lit(0).cast("long").alias("n_tokens"), F.col("n").isNotNull().cast("long").alias("n_known"),
+                    F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(divisor)).alias("base"),
+                    (-F.log10(STRENGTH + F.coalesce("customers", F.lit(0)))).alias("score")))
+    found = common.union(rare).join(model.pairs.select("pair", "own"), "pair", "left")
+    pair = F.when(F.col("backing").isNotNull(), F.log10(F.coalesce("own", none) + F.col("backing"))).otherwise(none)
     return found.groupBy("doc_id").agg(
-        F.sum("n_tokens").alias("n_tokens"),
-        F.sum(F.col("n_known") + F.when(rare & F.col("n").isNotNull(), 1).otherwise(0)).alias("n_known"),
-        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
-        F.sum(F.col("base") + F.when(rare, F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(divisor)))).otherwise(0.0)).alias("base_score"),
-        F.sum(F.col("score") + F.when(rare, F.log10(own + left_over)).otherwise(0.0)).alias("score"))
+        F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"), F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        F.sum("base").alias("base_score"), F.sum(F.col("score") + pair).alias("score"))
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
