@@ -137,6 +137,17 @@ def test_votes_overrule_wrong_labels():
     assert np.abs(toxicity.posterior_labels(copied, labels) - found).mean() < 0.02
 
 
+def test_weak_votes_do_not_overrule_labels():
+    rng = np.random.default_rng(8)
+    labels = (np.arange(3000) % 10 == 0).astype(float)
+    # two voters know a third of the toxic texts; forty more fire on any text at random
+    known = rng.random((3000, 2)) < 0.2 * labels[:, None]
+    for noise in (0, 40):
+        fired = np.column_stack([known, rng.random((3000, noise)) < 0.01]).astype(float)
+        found = toxicity.posterior_labels(fired, labels)
+        assert ((found >= toxicity.THRESHOLD) == (labels > 0)).mean() > 0.999
+
+
 def test_toxicity_learns_unknown_words_and_leaves_clean_texts(spark):
     rng = random.Random(4)
     # "zorgle" stands for an insult that no lexicon has

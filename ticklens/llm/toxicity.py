@@ -34,6 +34,8 @@ MAX_STEMS = 400
 PURITY = 0.8
 #: Least log-likelihood gain, in nats, of a stem that votes.
 EVIDENCE = 8.0
+#: Least weight of a label, in nats, so that few or noisy voters cannot talk all labels away.
+LABEL_WEIGHT = 6.0
 #: Words count by their hash, in so many columns of the linear classifier.
 WORD_COLUMNS = 1 << 14
 THRESHOLD = 0.3
@@ -134,7 +136,8 @@ def posterior_labels(fired: np.ndarray, labels: np.ndarray, rounds: int = 10) ->
 
     ``labels`` start the estimate.  After that a label is one vote more, for
     either class, and weighs as much as labels agree with what the other voters
-    say without them; so it can be overruled.  Voters that fire together within
+    say without them, but no less than ``LABEL_WEIGHT``; so it can be overruled
+    by clear votes only.  Voters that fire together within
     a class share their weight, so copies of a voter count as one.  A voter that
     does not fire abstains: it knows one language or topic and says nothing of
     others.
@@ -152,7 +155,8 @@ def posterior_labels(fired: np.ndarray, labels: np.ndarray, rounds: int = 10) ->
         log_odds = np.log(prior / (1 - prior)) + fired @ (share * np.log(on_toxic / on_clean))
         voted = probability(log_odds)
         right, wrong = (voted @ labels + 1) / (voted.sum() + 2), ((1 - voted) @ labels + 1) / ((1 - voted).sum() + 2)
-        y = probability(log_odds + np.where(labels > 0, np.log(right / wrong), np.log((1 - right) / (1 - wrong))))
+        y = probability(log_odds + np.where(labels > 0, np.maximum(np.log(right / wrong), LABEL_WEIGHT),
+                                            np.minimum(np.log((1 - right) / (1 - wrong)), -LABEL_WEIGHT)))
     return y
 
 
