@@ -5,6 +5,8 @@ import os
 import random
 import zlib
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +17,7 @@ from tokenizers import Tokenizer
 from tests.llm.corpus import documents, lower, odd_texts, sentence, words
 from ticklens.llm import language, language_model, packing, token_counts, toxicity
 from ticklens.llm.words import whole_groups
+from ticklens.session import work_root
 
 
 @pytest.fixture(scope="module")
@@ -93,6 +96,14 @@ def test_language_model_learns_from_every_preceding_word(spark, monkeypatch, sha
     assert math.isclose(own + words[2], words[1] + language_model.STRENGTH * model.n_words, rel_tol=1e-9)
 
 
+def test_language_model_keeps_only_the_tables_it_reads(spark):
+    folder = Path(urlparse(work_root(spark)).path)
+    before = set(folder.iterdir())
+    model = language_model.train(documents(spark, ["one two one two", "two one", "three"]))
+    read = {Path(urlparse(file).path).parent for table in (model.words, model.pairs) for file in table.inputFiles()}
+    assert set(folder.iterdir()) - before == read and len(read) == 2
+
+
 def test_small_batches_are_joined_without_cutting_groups():
     keys = np.sort(np.random.default_rng(6).integers(0, 90, 1000))
     batches = [pa.RecordBatch.from_arrays([pa.array(keys[a:a + 7]), pa.array(np.arange(a, min(a + 7, 1000)))], ["key", "place"])
